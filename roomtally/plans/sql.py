@@ -103,3 +103,25 @@ def margins_sql(source: str, row_keys: list[str], col_keys: list[str], value: st
     levels = [keys[len(within):], row_keys, col_keys, []]
     body = "\nUNION ALL\n".join(level(list(k)) for k in levels)
     return f"base AS (SELECT * FROM {source} WHERE {filt})\n" + body
+
+
+def levels_sql(source: str, keys: list[str], sets: list[list[str]], measures: dict[str, str],
+               within: list[str] | None = None, label: str = "_TOTAL", where: str | None = None) -> str:
+    """One grouped select per grouping set, stacked; rolled-up keys carry ``label``.
+
+    ``measures`` maps output names to aggregate expressions; rows with a null key are dropped.
+    """
+    within = within or []
+    all_keys = within + keys
+    filt = " AND ".join(f"{k} IS NOT NULL" for k in all_keys) or "TRUE"
+    if where:
+        filt = f"({filt}) AND ({where})"
+    meas = ", ".join(f"CAST({expr} AS BIGINT) AS {out}" for out, expr in measures.items())
+    selects = []
+    for kept in sets:
+        cols = [k if k in within else f"CAST({k} AS VARCHAR) AS {k}" if k in kept else f"'{label}' AS {k}"
+                for k in all_keys]
+        group = ", ".join(within + [k for k in keys if k in kept])
+        group_by = f" GROUP BY {group}" if group else ""
+        selects.append(f"SELECT {', '.join(cols)}, {meas} FROM {source} WHERE {filt}{group_by}")
+    return "\nUNION ALL\n".join(selects)
