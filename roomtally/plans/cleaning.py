@@ -136,11 +136,11 @@ def load_clean_requests(spark: SparkSession, data_dir: str, config: ReportConfig
     return clean_requests(current, config)
 
 
-def request_cleaning_from_tables(spark: SparkSession, data_dir: str, cycle_token: str = "-2026") -> DataFrame:
+def request_cleaning(spark: SparkSession, data_dir: str, cycle_token: str = "-2026") -> DataFrame:
     return load_clean_requests(spark, data_dir, DEFAULT_CONFIG.with_(cycle_token=cycle_token))
 
 
-def legacy_request_cleaning_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_requests(load_table(spark, data_dir, "requests"))
     return legacy_clean_requests(current)
 
