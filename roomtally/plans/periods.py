@@ -16,6 +16,7 @@ from roomtally.functions import normalize_period
 from roomtally.operators.pivot import grouped_with_margins, period_columns, widen
 from roomtally.plans.cleaning import load_clean_requests
 from roomtally.plans.sql import margins_over_clean
+from roomtally.sources.storage import run_dir, write_and_read
 
 
 def with_period(clean: DataFrame, by: str) -> DataFrame:
@@ -171,5 +172,10 @@ def wide_period_table(long: DataFrame, index: Sequence[str], value: str = "addre
 
 
 def wide_period_pivot(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
-    """The organisation-wide room table in its wide presentation."""
-    return wide_period_table(rooms_by_period(spark, data_dir, by), ["org_name"])
+    """The organisation-wide room table in its wide presentation.
+
+    The long table is written once to the run folder, so the period list and the pivot
+    both read the written copy instead of recomputing it from the exports.
+    """
+    long = rooms_by_period(spark, data_dir, by)
+    return wide_period_table(write_and_read(long, run_dir(spark, "wide_period_pivot")), ["org_name"])

@@ -1,4 +1,9 @@
-"""Loading the input tables of a data folder."""
+"""Loading the input tables of a data folder.
+
+Known tables are read with their declared schema, so opening a table costs no
+footer-sampling job and a file with a drifted schema fails at the scan instead of
+silently changing a report.  Other tables fall back to Parquet's own schema.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Declared schemas of the export tables, as Spark DDL.
+TABLE_SCHEMAS = {
+    "requests": (
+        "parent_campaign_id bigint, parent_campaign_name string, request_id bigint, created_at string, "
+        "writer_name string, writer_email string, addresses_count bigint, org_name string, org_id bigint, "
+        "team_name string, factory_name string, factory_id bigint, source_file string"
+    ),
+    "address_counts": (
+        "parent_campaign_id bigint, factory string, name string, total_addresses bigint, "
+        "available_addresses bigint, assigned_to_orgs bigint, assigned_to_writers bigint, "
+        "is_locked boolean, source_file string"
+    ),
+    "users": (
+        "user_id bigint, name string, email string, role string, is_active boolean, organization string, "
+        "created_at timestamp_ntz"
+    ),
+    "report_files": "path string, length bigint, modification_time timestamp_ntz",
+    "recipients": "email string, name string, list_kind string, is_active boolean",
+    "state_codes": "code string, kind string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -13,4 +39,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
