@@ -9,10 +9,12 @@ the scan stage, so the only shuffle of a report is its own aggregate.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.config import DEFAULT_CONFIG, ReportConfig
+from roomtally.config import DEFAULT_CONFIG, REQUEST_EXPORT_COLUMNS, ReportConfig
 from roomtally.functions import (
     classify_election,
     contains_any,
@@ -46,17 +48,32 @@ CLEAN_COLUMNS = (
     "election",
 )
 
-# Export columns the cleaning step reads.
-_CLEAN_INPUT = (
-    "parent_campaign_name",
-    "created_at",
-    "writer_name",
-    "writer_email",
-    "addresses_count",
-    "org_name",
-    "team_name",
-    "factory_name",
-)
+# Export columns each clean column is derived from.
+_SOURCES = {
+    "request_id": ("request_id",),
+    "day": ("created_at",),
+    "week_ending": ("created_at",),
+    "month": ("created_at",),
+    "writer_name": ("writer_name",),
+    "writer_email": ("writer_email",),
+    "addresses_count": ("addresses_count",),
+    "org_name": ("org_name",),
+    "team_name": ("team_name",),
+    "factory_name": ("factory_name",),
+    "master_campaign": ("factory_name",),
+    "parent_campaign_name": ("parent_campaign_name",),
+    "election": ("factory_name",),
+}
+# Export columns the row filter reads.
+_FILTER_INPUT = ("org_name", "factory_name")
+
+
+def export_columns_for(columns: Sequence[str]) -> list[str]:
+    """Export columns needed to clean and filter rows into ``columns``, in file order."""
+    needed = set(_FILTER_INPUT) | {"request_id"}
+    for c in columns:
+        needed |= set(_SOURCES[c])
+    return [c for c in REQUEST_EXPORT_COLUMNS if c in needed]
 
 
 def keep_request(config: ReportConfig = DEFAULT_CONFIG):
@@ -70,28 +87,27 @@ def keep_request(config: ReportConfig = DEFAULT_CONFIG):
     )
 
 
-def clean_requests(current: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Filter and enrich current requests (see the module docstring)."""
+def clean_requests(
+    current: DataFrame, config: ReportConfig = DEFAULT_CONFIG, columns: Sequence[str] = CLEAN_COLUMNS
+) -> DataFrame:
+    """Filter and enrich current requests (see the module docstring) into ``columns``."""
     day = parse_day("created_at")
-    return (
-        current.where(keep_request(config))
-        .select(
-            "request_id",
-            day.alias("day"),
-            "writer_name",
-            "writer_email",
-            "addresses_count",
-            safe_room_name("org_name").alias("org_name"),
-            default_label(safe_team_name("team_name")).alias("team_name"),
-            "factory_name",
-            F.col("factory_name").alias("master_campaign"),
-            short_campaign("parent_campaign_name").alias("parent_campaign_name"),
-            classify_election("factory_name", config).alias("election"),
-        )
-        .withColumn("week_ending", week_ending("day"))
-        .withColumn("month", month_of("day"))
-        .select(*CLEAN_COLUMNS)
-    )
+    derived = {
+        "request_id": F.col("request_id"),
+        "day": day,
+        "week_ending": week_ending(day),
+        "month": month_of(day),
+        "writer_name": F.col("writer_name"),
+        "writer_email": F.col("writer_email"),
+        "addresses_count": F.col("addresses_count"),
+        "org_name": safe_room_name("org_name"),
+        "team_name": default_label(safe_team_name("team_name")),
+        "factory_name": F.col("factory_name"),
+        "master_campaign": F.col("factory_name"),
+        "parent_campaign_name": short_campaign("parent_campaign_name"),
+        "election": classify_election("factory_name", config),
+    }
+    return current.where(keep_request(config)).select(*[derived[c].alias(c) for c in columns])
 
 
 def legacy_clean_requests(current: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -130,10 +146,19 @@ def legacy_clean_requests(current: DataFrame, config: ReportConfig = DEFAULT_CON
     )
 
 
-def load_clean_requests(spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Current, filtered, enriched requests of the ``requests`` table in ``data_dir``."""
-    current = current_requests(load_table(spark, data_dir, "requests"), ["request_id", *_CLEAN_INPUT])
-    return clean_requests(current, config)
+def load_clean_requests(
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    columns: Sequence[str] = CLEAN_COLUMNS,
+) -> DataFrame:
+    """Current, filtered, enriched requests of the ``requests`` table in ``data_dir``.
+
+    Only the export columns behind ``columns`` travel through the current-row shuffle, so a
+    report that needs three columns does not move writer names and e-mails across the cluster.
+    """
+    current = current_requests(load_table(spark, data_dir, "requests"), export_columns_for(columns))
+    return clean_requests(current, config, columns)
 
 
 def request_cleaning(spark: SparkSession, data_dir: str, cycle_token: str = "-2026") -> DataFrame:

@@ -145,7 +145,8 @@ def observed_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_campaign_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses per room and shortened campaign, plus a grand-total row labelled 'All'."""
-    clean = load_clean_requests(spark, data_dir).where(F.col("parent_campaign_name").isNotNull())
+    clean = load_clean_requests(spark, data_dir, columns=["org_name", "parent_campaign_name", "addresses_count"])
+    clean = clean.where(F.col("parent_campaign_name").isNotNull())
     per = clean.groupBy("org_name", "parent_campaign_name").agg(F.sum("addresses_count").alias("_v"))
     agg = per.groupingSets([["org_name", "parent_campaign_name"], []], "org_name", "parent_campaign_name").agg(
         F.sum("_v").cast("bigint").alias("addresses"), F.grouping("org_name").alias("_g")
@@ -160,7 +161,7 @@ def room_campaign_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_master_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room, its master campaigns with their addresses (ascending) and the room total."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = load_clean_requests(spark, data_dir, columns=["org_name", "master_campaign", "addresses_count"])
     per = clean.groupBy("org_name", "master_campaign").agg(F.sum("addresses_count").alias("addresses"))
     pair = F.struct(F.col("master_campaign"), F.col("addresses").cast("bigint").alias("addresses"))
     return per.groupBy("org_name").agg(

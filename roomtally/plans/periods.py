@@ -41,6 +41,13 @@ def period_pivot(
     )
 
 
+def clean_for(spark: SparkSession, data_dir: str, keys: Sequence[str], by: str, value: str | None = "addresses_count") -> DataFrame:
+    """Clean rows carrying only ``keys``, the period column of ``by`` and the measure."""
+    period_col = "week_ending" if normalize_period(by) == "W" else "month"
+    columns = list(dict.fromkeys([*keys, period_col, *([value] if value else [])]))
+    return load_clean_requests(spark, data_dir, columns=columns)
+
+
 MASTERS_KEYS = ("election", "master_campaign")
 CAMPAIGNS_KEYS = ("election", "master_campaign", "parent_campaign_name")
 MASTER_PARENT_KEYS = ("master_campaign", "parent_campaign_name")
@@ -51,7 +58,7 @@ ROOM = ("org_name",)
 
 def masters_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Organisation-wide addresses by election and master campaign per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, MASTERS_KEYS, by, "addresses_count")
     return period_pivot(clean, MASTERS_KEYS, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -63,7 +70,7 @@ MASTERS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(MASTERS_KEYS), "M", "add
 def campaigns_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Organisation-wide addresses by election, master and shortened parent campaign per period;
     requests whose campaign name has no dash are in no row."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, CAMPAIGNS_KEYS, by, "addresses_count")
     return period_pivot(clean, CAMPAIGNS_KEYS, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -74,7 +81,7 @@ CAMPAIGNS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(CAMPAIGNS_KEYS), "M",
 
 def rooms_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Organisation-wide addresses per cleaned room per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, ROOM, by, "addresses_count")
     return period_pivot(clean, ROOM, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -85,7 +92,7 @@ ROOMS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(ROOM), "M", "addresses_cou
 
 def campaign_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Older layout: organisation-wide addresses per shortened parent campaign per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, ["parent_campaign_name"], by, "addresses_count")
     return period_pivot(clean, ("parent_campaign_name",), by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -96,7 +103,7 @@ CAMPAIGN_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(("parent_campaign_name"
 
 def master_parent_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Older layout: addresses by master and shortened parent campaign, without election."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, MASTER_PARENT_KEYS, by, "addresses_count")
     return period_pivot(clean, MASTER_PARENT_KEYS, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -107,7 +114,7 @@ MASTER_PARENT_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(MASTER_PARENT_KEYS
 
 def room_campaigns_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Per room, addresses by election, master and shortened parent campaign per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, [*ROOM, *CAMPAIGNS_KEYS], by, "addresses_count")
     return period_pivot(clean, CAMPAIGNS_KEYS, by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -118,7 +125,7 @@ ROOM_CAMPAIGNS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(CAMPAIGNS_KEYS),
 
 def room_team_sums(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Per room, addresses per team per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, [*ROOM, "team_name"], by, "addresses_count")
     return period_pivot(clean, ("team_name",), by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -129,7 +136,7 @@ ROOM_TEAM_SUMS_MONTHLY_SQL = margins_over_clean(list(("team_name",)), "M", "addr
 
 def room_writers_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Per room, addresses by team and exact writer name per period (namesakes in a team merge)."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, [*ROOM, *WRITER_KEYS], by, "addresses_count")
     return period_pivot(clean, WRITER_KEYS, by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
@@ -140,7 +147,7 @@ ROOM_WRITERS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(WRITER_KEYS), "M",
 
 def room_writer_request_counts(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Per room, number of requests by team and writer name per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, [*ROOM, *WRITER_KEYS], by, None)
     return period_pivot(clean, WRITER_KEYS, by, within=ROOM, value=None, aggfunc="count", out="requests")
 
 
@@ -151,7 +158,7 @@ ROOM_WRITER_REQUEST_COUNTS_MONTHLY_SQL = margins_over_clean(list(WRITER_KEYS), "
 
 def room_campaign_team_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFrame:
     """Older layout: per room, addresses by shortened parent campaign and team per period."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = clean_for(spark, data_dir, [*ROOM, *CAMPAIGN_TEAM_KEYS], by, "addresses_count")
     return period_pivot(clean, CAMPAIGN_TEAM_KEYS, by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 

@@ -160,7 +160,7 @@ def date_range_of(clean: DataFrame) -> DataFrame:
 
 def request_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last request day and the row count of the clean rows."""
-    return date_range_of(load_clean_requests(spark, data_dir))
+    return date_range_of(load_clean_requests(spark, data_dir, columns=["day"]))
 
 
 REQUEST_DATE_RANGE_SQL = with_clean(
@@ -170,7 +170,7 @@ REQUEST_DATE_RANGE_SQL = with_clean(
 
 def rooms_and_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (room, team) of the clean rows with their requests and addresses."""
-    clean = load_clean_requests(spark, data_dir)
+    clean = load_clean_requests(spark, data_dir, columns=["org_name", "team_name", "addresses_count"])
     return clean.groupBy("org_name", "team_name").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("addresses_count").cast("bigint").alias("addresses")
     )
