@@ -3,9 +3,11 @@
 A report's row order is data, not a property of a DataFrame, so each ordering is
 materialised as a 1-based ``position``.  Within a group (a room) this is an ordinary
 window.  Over a whole table, a single-partition window would pull every row into one
-task, so :func:`global_position` numbers a range-partitioned sort instead: each
-partition counts its rows, a tiny running sum turns those counts into offsets, and
-each row adds its index inside its partition.
+task, so :func:`global_position` numbers a range-partitioned sort instead: the sorted
+rows are written once with their partition and row index, each partition counts its
+rows, a tiny running sum turns those counts into offsets, and each row adds its index
+inside its partition.  Writing first matters: the range boundaries come from a
+sample, so two separate evaluations of the sort could cut the partitions differently.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtally.sources.storage import run_dir, write_and_read
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -39,12 +43,17 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Number the rows of ``df`` from 1 in ``order`` without a single-task window.
 
     ``order`` should be total (break ties explicitly) so the numbering is stable.
-    The range shuffle of the sort is shared by the count and the numbering branches.
+    The per-partition counts are one row per partition, so their running sum and the
+    broadcast of the offsets stay small whatever the table size.
     """
-    tagged = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
+    spark = df.sparkSession
+    tagged = write_and_read(
+        df.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        ),
+        run_dir(spark, "positions"),
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

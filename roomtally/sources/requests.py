@@ -108,7 +108,7 @@ def valid_exports(requests: DataFrame) -> DataFrame:
         .select("source_file")
         .distinct()
     )
-    return requests.join(F.broadcast(bad_files), "source_file", "left_anti")
+    return requests.join(bad_files, "source_file", "left_anti")
 
 
 def current_requests(requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
