@@ -37,10 +37,8 @@ def default_label(c, label: str = NO_TEAM_LABEL) -> Column:
 
 def short_campaign(c) -> Column:
     """First two '-'-separated parts joined by '-'; null when there is no '-'."""
-    parts = F.split(_col(c), "-", -1)
-    return F.when(
-        F.size(parts) >= 2, F.concat(F.get(parts, 0), F.lit("-"), F.get(parts, 1))
-    )
+    c = _col(c)
+    return F.when(F.instr(c, "-") > 0, F.substring_index(c, "-", 2))
 
 
 def master_campaign(factory, campaign) -> Column:
