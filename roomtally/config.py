@@ -60,6 +60,8 @@ class ReportConfig:
     # Inventory snapshot filters: factory and campaign-name substrings that drop a row.
     inventory_factory_exclude: tuple[str, ...] = ("zzz",)
     inventory_name_exclude: tuple[str, ...] = ("test",)
+    # Optional regular expression the lower-cased factory of an inventory row must match.
+    inventory_factory_pattern: str | None = None
     # Request size bands used by the size-mix reports.
     small_max: int = 60
     large_min: int = 1000

@@ -117,3 +117,10 @@ def test_room_campaign_totals_and_order(spark, worked):
     assert [p[1] for p in north][:3] == ["General", "General", "General"]
     assert north[-1][1:] == ("_TOTAL", "_TOTAL", "_TOTAL")
     assert [p[0] for p in north] == list(range(1, len(north) + 1))
+
+
+def test_inventory_factory_pattern(spark, worked):
+    table = inventory.inventory_subtotals_run(spark, worked, factory_pattern=r"^va ").collect()
+    assert {r["factory"] for r in table} == {"VA Primary 1-2026", "_TOTAL"}
+    grand = [r for r in table if r["election"] == "_TOTAL"][0]
+    assert grand["total_addresses"] == 400
