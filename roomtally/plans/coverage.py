@@ -20,6 +20,7 @@ from roomtally.plans.cleaning import load_clean_requests
 from roomtally.plans.sql import with_clean, with_current
 from roomtally.sources.requests import current_requests
 from roomtally.sources.roster import organizers
+from roomtally.sources.storage import run_dir, write_and_read
 from roomtally.sources.tables import load_table
 
 
@@ -96,13 +97,21 @@ def room_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each observed valid state, the rooms with requests that never wrote for it, with
-    the room's total addresses and organizer contacts ('' when none)."""
-    rows = coverage_rows(spark, data_dir)
-    rooms = rows.groupBy("room").agg(
-        F.sum("addresses_count").alias("room_addresses"),
+    the room's total addresses and organizer contacts ('' when none).
+
+    The per-room, per-state sums are written once (one row per pair, bounded by rooms times
+    state codes); the set of observed states and each room's own states both come from that
+    written table, so the export scan and the current-row shuffle run once.
+    """
+    per_state = coverage_rows(spark, data_dir).groupBy("room", "state").agg(
+        F.sum("addresses_count").alias("addresses")
+    )
+    per_state = write_and_read(per_state, run_dir(spark, "coverage"))
+    all_states = per_state.where(F.col("state").isNotNull()).agg(F.array_sort(F.collect_set("state"))).scalar()
+    rooms = per_state.groupBy("room").agg(
+        F.sum("addresses").alias("room_addresses"),
         F.collect_set("state").alias("_states"),
     )
-    all_states = rows.where(F.col("state").isNotNull()).agg(F.collect_set("state")).scalar()
     gaps = rooms.select(
         "room", "room_addresses", F.explode(F.array_except(all_states, F.col("_states"))).alias("state")
     )

@@ -6,11 +6,13 @@ room's active organizers (an equi-join on the cleaned room name); the
 organisation-wide report goes to the core recipient list.  In a test run every
 room report goes to the test list instead.
 
-Each report carries the recipient list it is routed to (``audience``), and the
-recipient lists are joined on that key.  Recipient lists are small and their size
-is checked before they are broadcast, so the join neither shuffles the manifest
-nor depends on one hot key landing in one task.  Decisions that depend on data
-(an empty test list) are scalar subqueries inside the plan, never driver branches.
+A recipient list (core or test) goes to every report routed to it.  Such a list
+is small: its length is checked, then it is attached to each report as one array
+from a scalar subquery and exploded, so no join pairs every report with every
+recipient and no single key collects all reports in one task.  A list beyond the
+limit falls back to an ordinary join on the list name.  Decisions that depend on
+data (an empty test list) are scalar subqueries inside the plan, never driver
+branches.
 """
 
 from __future__ import annotations
@@ -65,11 +67,23 @@ def organizer_routing(reports: DataFrame, users: DataFrame, comma_only: bool = F
     return reports.join(orgs, reports["room"] == orgs["_room"], "left").drop("_room")
 
 
+# Longest recipient list attached to reports as an array; longer lists are joined.
+RECIPIENT_ARRAY_LIMIT = 10_000
+
+
+def attach_list(reports: DataFrame, audience: DataFrame) -> DataFrame:
+    """Each report once per address of ``audience`` (a list of ``email`` rows)."""
+    emails = audience.select("email")
+    if emails.limit(RECIPIENT_ARRAY_LIMIT + 1).count() <= RECIPIENT_ARRAY_LIMIT:
+        listed = emails.select(F.array_sort(F.collect_list("email"))).scalar()
+        return reports.select("*", F.explode(listed).alias("email"))
+    tagged = reports.withColumn("_list", F.lit(1))
+    return tagged.join(emails.withColumn("_list", F.lit(1)), "_list").drop("_list")
+
+
 def list_routing(reports: DataFrame, recipients: DataFrame, kind: str) -> DataFrame:
     """Each report with every active recipient of list ``kind``."""
-    audience = broadcast_if_small(recipient_list(recipients, kind))
-    tagged = reports.withColumn("audience", F.lit(kind))
-    return tagged.join(audience, "audience").drop("audience", "name")
+    return attach_list(reports, recipient_list(recipients, kind))
 
 
 def test_override(reports: DataFrame, users: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -99,12 +113,12 @@ def delivery_plan(
 ) -> DataFrame:
     """One row per report and recipient: room reports to organizers (or the test list in a
     test run), the organisation-wide report to the core list (restricted in a test run)."""
-    rooms = first_rooms(room_report_files(report_files), room_limit).drop("position")
+    rooms = room_report_files(report_files)
+    if room_limit:
+        rooms = first_rooms(rooms, room_limit).drop("position")
     if test_mode:
         room_rows = test_override(rooms, users, recipients)
-        core = restricted_core(recipients).withColumn("audience", F.lit(CORE_LIST))
-        admin = admin_report_files(report_files).withColumn("audience", F.lit(CORE_LIST))
-        admin_rows = admin.join(broadcast_if_small(core), "audience").drop("audience", "name")
+        admin_rows = attach_list(admin_report_files(report_files), restricted_core(recipients))
     else:
         room_rows = organizer_routing(rooms, users)
         admin_rows = list_routing(admin_report_files(report_files), recipients, CORE_LIST)
@@ -158,7 +172,10 @@ def skipped_organizers(
     """Organizers of processed rooms (first ``room_limit`` room reports) who are not on the
     test list and so are not notified in a test run.  Rooms match organizations with only
     the comma replaced, as the notifier logs them."""
-    rooms = first_rooms(room_report_files(report_files), room_limit).select("room").distinct()
+    reports = room_report_files(report_files)
+    if room_limit:
+        reports = first_rooms(reports, room_limit)
+    rooms = reports.select("room").distinct()
     orgs = organizers(users, active_only=True, comma_only=True).select("room", "email")
     tests = recipients.where(F.col("list_kind") == TEST_LIST).select("email").distinct()
     processed = orgs.join(rooms, "room", "left_semi")
