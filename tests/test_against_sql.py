@@ -20,6 +20,7 @@ from roomtally.plans import (
     routing,
     size_mix,
     subtotal_reports,
+    trends,
 )
 
 CASES = [
@@ -86,6 +87,9 @@ CASES = [
     (outputs.team_sheets, outputs.TEAM_SHEETS_SQL),
     (outputs.report_titles, outputs.REPORT_TITLES_SQL),
     (outputs.report_file_names, outputs.REPORT_FILE_NAMES_SQL),
+    (trends.room_weekly_trend, trends.ROOM_WEEKLY_TREND_SQL),
+    (trends.campaign_room_reach, trends.CAMPAIGN_ROOM_REACH_SQL),
+    (trends.inventory_burn_rate, trends.INVENTORY_BURN_RATE_SQL),
 ]
 
 MONTHLY = [
