@@ -170,10 +170,10 @@ def legacy_request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_clean_requests(current)
 
 
-# Reference statement of the enriched rows.
+# DuckDB statement of the enriched rows.
 REQUEST_CLEANING_SQL = with_clean("SELECT * FROM clean_requests")
 
-# Reference statement of the older reader's rows.
+# DuckDB statement of the older reader's rows.
 LEGACY_REQUEST_CLEANING_SQL = with_ctes(
     CURRENT_REQUESTS_CTE,
     body=r"""

@@ -179,7 +179,7 @@ def room_master_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference statements.
+# DuckDB statements of what these queries return; the tests compare against them.
 _COVERAGE_CTES = """
 , rows AS (
     SELECT translate(org_name, '/'',', '---') AS room, addresses_count,

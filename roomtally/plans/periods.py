@@ -62,7 +62,7 @@ def masters_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> Data
     return period_pivot(clean, MASTERS_KEYS, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of masters_by_period, weekly and monthly.
+# DuckDB statements of masters_by_period, weekly and monthly.
 MASTERS_BY_PERIOD_SQL = margins_over_clean(list(MASTERS_KEYS), "W", "addresses_count", "addresses", [], "sum")
 MASTERS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(MASTERS_KEYS), "M", "addresses_count", "addresses", [], "sum")
 
@@ -74,7 +74,7 @@ def campaigns_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> Da
     return period_pivot(clean, CAMPAIGNS_KEYS, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of campaigns_by_period, weekly and monthly.
+# DuckDB statements of campaigns_by_period, weekly and monthly.
 CAMPAIGNS_BY_PERIOD_SQL = margins_over_clean(list(CAMPAIGNS_KEYS), "W", "addresses_count", "addresses", [], "sum")
 CAMPAIGNS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(CAMPAIGNS_KEYS), "M", "addresses_count", "addresses", [], "sum")
 
@@ -85,7 +85,7 @@ def rooms_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> DataFr
     return period_pivot(clean, ROOM, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of rooms_by_period, weekly and monthly.
+# DuckDB statements of rooms_by_period, weekly and monthly.
 ROOMS_BY_PERIOD_SQL = margins_over_clean(list(ROOM), "W", "addresses_count", "addresses", [], "sum")
 ROOMS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(ROOM), "M", "addresses_count", "addresses", [], "sum")
 
@@ -96,7 +96,7 @@ def campaign_by_period(spark: SparkSession, data_dir: str, by: str = "W") -> Dat
     return period_pivot(clean, ("parent_campaign_name",), by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of campaign_by_period, weekly and monthly.
+# DuckDB statements of campaign_by_period, weekly and monthly.
 CAMPAIGN_BY_PERIOD_SQL = margins_over_clean(list(("parent_campaign_name",)), "W", "addresses_count", "addresses", [], "sum")
 CAMPAIGN_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(("parent_campaign_name",)), "M", "addresses_count", "addresses", [], "sum")
 
@@ -107,7 +107,7 @@ def master_parent_by_period(spark: SparkSession, data_dir: str, by: str = "W") -
     return period_pivot(clean, MASTER_PARENT_KEYS, by, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of master_parent_by_period, weekly and monthly.
+# DuckDB statements of master_parent_by_period, weekly and monthly.
 MASTER_PARENT_BY_PERIOD_SQL = margins_over_clean(list(MASTER_PARENT_KEYS), "W", "addresses_count", "addresses", [], "sum")
 MASTER_PARENT_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(MASTER_PARENT_KEYS), "M", "addresses_count", "addresses", [], "sum")
 
@@ -118,7 +118,7 @@ def room_campaigns_by_period(spark: SparkSession, data_dir: str, by: str = "W")
     return period_pivot(clean, CAMPAIGNS_KEYS, by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of room_campaigns_by_period, weekly and monthly.
+# DuckDB statements of room_campaigns_by_period, weekly and monthly.
 ROOM_CAMPAIGNS_BY_PERIOD_SQL = margins_over_clean(list(CAMPAIGNS_KEYS), "W", "addresses_count", "addresses", list(ROOM), "sum")
 ROOM_CAMPAIGNS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(CAMPAIGNS_KEYS), "M", "addresses_count", "addresses", list(ROOM), "sum")
 
@@ -129,7 +129,7 @@ def room_team_sums(spark: SparkSession, data_dir: str, by: str = "W") -> DataFra
     return period_pivot(clean, ("team_name",), by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of room_team_sums, weekly and monthly.
+# DuckDB statements of room_team_sums, weekly and monthly.
 ROOM_TEAM_SUMS_SQL = margins_over_clean(list(("team_name",)), "W", "addresses_count", "addresses", list(ROOM), "sum")
 ROOM_TEAM_SUMS_MONTHLY_SQL = margins_over_clean(list(("team_name",)), "M", "addresses_count", "addresses", list(ROOM), "sum")
 
@@ -140,7 +140,7 @@ def room_writers_by_period(spark: SparkSession, data_dir: str, by: str = "W") ->
     return period_pivot(clean, WRITER_KEYS, by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of room_writers_by_period, weekly and monthly.
+# DuckDB statements of room_writers_by_period, weekly and monthly.
 ROOM_WRITERS_BY_PERIOD_SQL = margins_over_clean(list(WRITER_KEYS), "W", "addresses_count", "addresses", list(ROOM), "sum")
 ROOM_WRITERS_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(WRITER_KEYS), "M", "addresses_count", "addresses", list(ROOM), "sum")
 
@@ -151,7 +151,7 @@ def room_writer_request_counts(spark: SparkSession, data_dir: str, by: str = "W"
     return period_pivot(clean, WRITER_KEYS, by, within=ROOM, value=None, aggfunc="count", out="requests")
 
 
-# Reference statements of room_writer_request_counts, weekly and monthly.
+# DuckDB statements of room_writer_request_counts, weekly and monthly.
 ROOM_WRITER_REQUEST_COUNTS_SQL = margins_over_clean(list(WRITER_KEYS), "W", "addresses_count", "requests", list(ROOM), "count")
 ROOM_WRITER_REQUEST_COUNTS_MONTHLY_SQL = margins_over_clean(list(WRITER_KEYS), "M", "addresses_count", "requests", list(ROOM), "count")
 
@@ -162,7 +162,7 @@ def room_campaign_team_by_period(spark: SparkSession, data_dir: str, by: str = "
     return period_pivot(clean, CAMPAIGN_TEAM_KEYS, by, within=ROOM, value="addresses_count", aggfunc="sum", out="addresses")
 
 
-# Reference statements of room_campaign_team_by_period, weekly and monthly.
+# DuckDB statements of room_campaign_team_by_period, weekly and monthly.
 ROOM_CAMPAIGN_TEAM_BY_PERIOD_SQL = margins_over_clean(list(CAMPAIGN_TEAM_KEYS), "W", "addresses_count", "addresses", list(ROOM), "sum")
 ROOM_CAMPAIGN_TEAM_BY_PERIOD_MONTHLY_SQL = margins_over_clean(list(CAMPAIGN_TEAM_KEYS), "M", "addresses_count", "addresses", list(ROOM), "sum")
 

@@ -265,7 +265,7 @@ def notice_messages(spark: SparkSession, data_dir: str, test_mode: bool = False)
     return render_notices(plan, test_mode)
 
 
-# Reference statements.
+# DuckDB statements of what these queries return; the tests compare against them.
 MANIFEST_CTE = r"""
 names AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM report_files),
 kept AS (

@@ -105,7 +105,7 @@ def size_mix_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_position(table, order)
 
 
-# Reference statements.
+# DuckDB statements of what these queries return; the tests compare against them.
 _ROWS = """
 , rows AS (SELECT translate(org_name, '/'',', '---') AS room, addresses_count FROM current_requests
            WHERE org_name NOT IN ('HQ Test Silo', 'HQ Training Silo', 'HQ Sample Silo'))"""

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that tests run on DuckDB over the same tables.
+"""Shared pieces of the SQL statements that tests run on DuckDB over the same tables.
 
 Each report module keeps its own full statement as a constant next to its code;
 these common table expressions are spelled once here and joined in front of it.
@@ -70,7 +70,7 @@ def period_cte(by: str) -> str:
 
 def margins_over_clean(row_keys: list[str], by: str, value: str, out: str,
                        within: list[str] | None = None, agg: str = "sum") -> str:
-    """Reference statement of a period cross-tab with 'All' margins over the clean rows."""
+    """DuckDB statement of a period cross-tab with 'All' margins over the clean rows."""
     body = margins_sql("periods", row_keys, ["period"], value, out, within, agg)
     head, _, rest = body.partition("\n")
     return with_clean(rest, period_cte(by), head)

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL on DuckDB, over the small tables and the copy
+"""Each query against its SQL statement on DuckDB, over the small tables and the copy
 with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -105,13 +105,13 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_sql_statement(spark, folder, query, sql):
     path = os.path.join(data_root(), folder)
     assert_same(query(spark, path), path, sql)
 
 
 @pytest.mark.parametrize("query,sql", MONTHLY, ids=[q.__name__ for q, _ in MONTHLY])
-def test_monthly_matches_reference_sql(spark, small_dir, query, sql):
+def test_monthly_matches_sql_statement(spark, small_dir, query, sql):
     assert_same(query(spark, small_dir, by="m"), small_dir, sql)
 
 
