@@ -27,6 +27,7 @@ from roomtally.functions import (
     short_campaign,
     week_ending,
 )
+from roomtally.sources.current_table import read_current
 from roomtally.sources.requests import current_requests
 from roomtally.sources.tables import load_table
 from roomtally.plans.sql import CLEAN_REQUESTS_CTE, CURRENT_REQUESTS_CTE, with_clean, with_ctes
@@ -151,13 +152,19 @@ def load_clean_requests(
     data_dir: str,
     config: ReportConfig = DEFAULT_CONFIG,
     columns: Sequence[str] = CLEAN_COLUMNS,
+    current_dir: str | None = None,
 ) -> DataFrame:
     """Current, filtered, enriched requests of the ``requests`` table in ``data_dir``.
 
     Only the export columns behind ``columns`` travel through the current-row shuffle, so a
     report that needs three columns does not move writer names and e-mails across the cluster.
+    With ``current_dir`` (a table kept by the export merge or the streaming ingest) the
+    current rows are read from there and no shuffle is needed at all.
     """
-    current = current_requests(load_table(spark, data_dir, "requests"), export_columns_for(columns))
+    if current_dir is not None:
+        current = read_current(spark, current_dir).select(*export_columns_for(columns))
+    else:
+        current = current_requests(load_table(spark, data_dir, "requests"), export_columns_for(columns))
     return clean_requests(current, config, columns)
 
 
