@@ -168,12 +168,21 @@ def load_clean_requests(
     return clean_requests(current, config, columns)
 
 
+# Export columns the older reader reads.
+LEGACY_INPUT = (
+    "request_id", "parent_campaign_name", "created_at", "writer_name", "addresses_count", "org_name",
+    "team_name", "factory_name",
+)
+
+
 def request_cleaning(spark: SparkSession, data_dir: str, cycle_token: str = "-2026") -> DataFrame:
+    """The enriched rows every request report reads, for a campaign cycle."""
     return load_clean_requests(spark, data_dir, DEFAULT_CONFIG.with_(cycle_token=cycle_token))
 
 
 def legacy_request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_requests(load_table(spark, data_dir, "requests"))
+    """The older reader's rows of the current requests."""
+    current = current_requests(load_table(spark, data_dir, "requests"), LEGACY_INPUT)
     return legacy_clean_requests(current)
 
 
