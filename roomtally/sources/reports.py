@@ -49,11 +49,3 @@ def manifest(report_files: DataFrame, extension: str = ".xlsx") -> DataFrame:
         .withColumn("cadence", cadence_of("stem"))
         .withColumn("is_admin", F.col("file_name").startswith(ADMIN_PREFIX))
     )
-
-
-def room_reports(report_files: DataFrame) -> DataFrame:
-    return manifest(report_files).where(~F.col("is_admin"))
-
-
-def admin_reports(report_files: DataFrame) -> DataFrame:
-    return manifest(report_files).where(F.col("is_admin"))

@@ -7,7 +7,6 @@ taken and set on the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,21 +66,3 @@ def read_written(spark: SparkSession, path: str, schema, partition_by: list[str]
     fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
     df = spark.read.schema(StructType(fields)).parquet(path)
     return df.select(*schema.names)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be listed by the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def list_partition_values(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Distinct partition values of a ``partitionBy`` output, read through Spark."""
-    return spark.read.parquet(path).select(column).distinct()
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
