@@ -1,8 +1,8 @@
 """Where jobs write their tables: a folder under the cluster's shared checkpoint dir.
 
 Written tables cut lineage and survive lost executors.  The base folder comes from
-``spark.checkpoint.dir``; in local mode, when it is unset, a fresh scratch folder is
-taken and set on the session.
+``spark.checkpoint.dir``; in local mode, when it is unset, one scratch folder is
+taken for the session.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
+        master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running reports")
-        base = tempfile.mkdtemp(prefix="roomtally-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        base = _LOCAL_SCRATCH.setdefault(id(spark), tempfile.mkdtemp(prefix="roomtally-"))
     return base
 
 
+# Scratch folder per local session that has no checkpoint folder configured.
+_LOCAL_SCRATCH: dict[int, str] = {}
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A path for a job's written table, below the shared folder."""
     return "/".join([shared_dir(spark).rstrip("/"), _APP_FOLDER, *parts])
