@@ -116,17 +116,16 @@ def current_requests(requests: DataFrame, columns: Sequence[str] | None = None)
 
     Rows repeated inside one export are exact copies, so any one stands for them.
     ``columns`` limits the carried columns to what a report needs; the winning row
-    does not depend on it.  Request ids are nearly unique (a repeat comes from a later
-    export, usually read by another task), so a map-side partial aggregate would sort
-    every map task's rows to save almost nothing: the rows are hash-partitioned by
-    ``request_id`` first and the whole choice runs after that single shuffle.
+    does not depend on it.  One partial and one final aggregate on ``request_id``: a
+    single shuffle, combined map-side, so copies of one request (however many) leave
+    each map task as one row and cannot pile up in one reducer.
     """
     dated = requests if "export_date" in requests.columns else with_export_date(requests)
     if columns is None:
         columns = [c for c in REQUEST_EXPORT_COLUMNS if c != "request_id"] + ["source_file"]
     carried = [c for c in columns if c not in ("request_id", "export_date")]
     latest = F.max_by(F.struct(*carried, "export_date"), "export_date").alias("row")
-    return dated.repartition("request_id").groupBy("request_id").agg(latest).select("request_id", "row.*")
+    return dated.groupBy("request_id").agg(latest).select("request_id", "row.*")
 
 
 def load_current_requests(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:

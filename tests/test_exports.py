@@ -100,3 +100,16 @@ def test_stream_over_test_tables_equals_batch_merge(spark, small_dir, tmp_path):
     batch = merge_exports(requests, str(tmp_path / "batch"))
     cols = ["request_id", "addresses_count", "org_name", "factory_name", F.col("export_date")]
     assert table_rows(streamed.select(*cols)) == table_rows(batch.select(*cols))
+
+
+def test_many_copies_of_one_request_are_combined_before_the_shuffle(spark, small_dir):
+    from roomtally.sources.requests import current_requests
+
+    requests = spark.read.parquet(os.path.join(small_dir, "requests.parquet"))
+    plan = current_requests(requests, ["request_id", "addresses_count"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan
+    # Made-up skew: one request copied ten thousand times in one export.
+    row = request_rows(WORKED_REQUESTS[:1], export_day="2026-06-01")[0]
+    copies = exports_df(spark, [row] * 10000)
+    got = current_requests(copies, ["request_id", "addresses_count"]).collect()
+    assert [(r["request_id"], r["addresses_count"]) for r in got] == [(1, 60)]
