@@ -32,3 +32,23 @@ def test_room_pivot_shuffles_three_times(spark, small_dir):
     # Current rows, finest-grain cells, then the margins: all rooms in one job.
     text = plan_text(periods.room_team_sums(spark, small_dir))
     assert text.count("Exchange hashpartitioning") == 3
+
+
+def _jobs(spark, group, action):
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_rooms(spark, small_dir, data_dir, tmp_path):
+    from tables import WORKED_REQUESTS, request_rows, write_folder
+
+    two_rooms = write_folder(spark, str(tmp_path / "two"), requests=request_rows(WORKED_REQUESTS))
+    counts = {
+        folder: _jobs(spark, f"rooms-{i}", lambda f=folder: periods.room_team_sums(spark, f).collect())
+        for i, folder in enumerate([two_rooms, small_dir, data_dir])
+    }
+    assert len(set(counts.values())) == 1, counts
