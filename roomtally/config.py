@@ -6,7 +6,7 @@ fully described by its inputs plus one ``ReportConfig`` value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 # The twelve columns of a request export, in file order.
@@ -71,7 +71,6 @@ class ReportConfig:
     plus_domains: tuple[str, ...] = ("mail.example.com",)
     # Room dropped by the coverage and profile reports.
     coverage_drop_rooms: tuple[str, ...] = ("HQ Training Silo",)
-    extra: dict = field(default_factory=dict)
 
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)
