@@ -69,17 +69,51 @@ def header_report(requests: DataFrame, expected: Sequence[str] = REQUEST_EXPORT_
     )
 
 
-def read_export_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Scan export CSV files, checking each file's header before any row is used.
+def csv_header_report(spark: SparkSession, paths: Sequence[str], expected: Sequence[str] = REQUEST_EXPORT_COLUMNS) -> DataFrame:
+    """One row per CSV file: its path, whether its leading column names match ``expected``
+    (trimmed, lower-cased, quotes removed, in order) and the expected names that do not.
 
-    Blank fields stay ``''`` as in the export; ``source_file`` is the file's base name.
+    All files are checked in one job: the first line of each file is the row with the
+    smallest row id in the split that starts at offset 0.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    paths = list(paths)
-    for p in paths:
-        header = spark.read.option("header", True).csv(p).columns
-        check_headers(header)
+    text = spark.read.text(list(paths)).select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    first = text.where(F.col("_start") == 0).groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
+    names = F.transform(
+        F.split(F.col("header"), ","), lambda x: F.lower(F.trim(F.regexp_replace(x, r'^\s*"|"\s*$', "")))
+    )
+    wanted = F.array(*[F.lit(e) for e in expected])
+    misplaced = F.filter(
+        F.transform(F.sequence(F.lit(1), F.lit(len(expected))), lambda i: F.when(
+            F.try_element_at(names, i).eqNullSafe(F.element_at(wanted, i)), F.lit(None)
+        ).otherwise(F.element_at(wanted, i))),
+        lambda x: x.isNotNull(),
+    )
+    return first.select(
+        "file_path", (F.size(misplaced) == 0).alias("ok"), F.array_join(misplaced, ", ").alias("missing")
+    )
+
+
+def read_export_csv(spark: SparkSession, paths: str | Iterable[str], bad_header: str = "raise") -> DataFrame:
+    """Scan export CSV files, checking every file's header before any row is used.
+
+    A file whose header does not match fails the scan (``bad_header='raise'``) or is left
+    out whole (``'drop'``).  Blank fields stay ``''`` as in the export; ``source_file`` is
+    the file's base name.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if bad_header not in ("raise", "drop"):
+        raise ValueError(f"bad_header must be 'raise' or 'drop', got {bad_header!r}")
+    bad = csv_header_report(spark, paths).where(~F.col("ok"))
+    if bad_header == "raise":
+        shown = bad.limit(5).collect()
+        if shown:
+            listed = "; ".join(f"{r['file_path']}: {r['missing']}" for r in shown)
+            raise ValueError(f"export header does not match; missing or misplaced: {listed}")
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -88,9 +122,14 @@ def read_export_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
         .csv(paths)
     )
     strings = [f.name for f in REQUEST_EXPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    return df.select(
+    rows = df.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in df.columns],
-        F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
+    )
+    if bad_header == "drop":
+        rows = rows.join(bad.select(F.col("file_path").alias("_path")), "_path", "left_anti")
+    return rows.select(
+        *df.columns, F.substring_index(F.col("_path"), "/", -1).alias("source_file")
     )
 
 

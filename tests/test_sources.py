@@ -89,3 +89,22 @@ def test_global_position_is_consecutive_across_partitions(spark):
     numbered = global_position(df.repartition(5), [F.col("k").desc()]).collect()
     assert sorted(r["position"] for r in numbered) == list(range(1, 20001))
     assert all(r["position"] == 20000 - r["k"] for r in numbered)
+
+
+def test_bad_header_files_can_be_left_out(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    good = str(folder / "all-parent-campaigns-requests-2026-06-08.csv")
+    write_text(good, '"' + HEADER.replace(",", '","') + '"\n101,VA-X-Y,1,2026-06-07,Ann,a@example.org,60,Bay,7,,VA Primary 1-2026,11\n')
+    bad = str(folder / "all-parent-campaigns-requests-2026-06-15.csv")
+    write_text(bad, HEADER.replace("org_name,org_id", "org_id,org_name") + "\n102,VA-X-Y,2,2026-06-14,Bo,b@example.org,5,7,Bay,,VA Primary 1-2026,11\n")
+    from roomtally.sources.requests import csv_header_report
+
+    report = {r["file_path"].rsplit("/", 1)[1]: (r["ok"], r["missing"]) for r in csv_header_report(spark, [good, bad]).collect()}
+    assert report == {
+        "all-parent-campaigns-requests-2026-06-08.csv": (True, ""),
+        "all-parent-campaigns-requests-2026-06-15.csv": (False, "org_name, org_id"),
+    }
+    with pytest.raises(ValueError):
+        read_export_csv(spark, [good, bad])
+    kept = read_export_csv(spark, [good, bad], bad_header="drop").collect()
+    assert [r["request_id"] for r in kept] == [1]
