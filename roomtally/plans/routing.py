@@ -9,9 +9,9 @@ room report goes to the test list instead.
 A recipient list (core or test) goes to every report routed to it.  Such a list
 is small: its length is checked, then it is attached to each report as one array
 from a scalar subquery and exploded, so no join pairs every report with every
-recipient and no single key collects all reports in one task.  A list beyond the
-limit falls back to an ordinary join on the list name.  Decisions that depend on
-data (an empty test list) are scalar subqueries inside the plan, never driver
+recipient and no single key collects all reports in one task.  A longer list is
+cut into chunks that are joined on a chunk id and exploded.  Decisions that depend
+on data (an empty test list) are scalar subqueries inside the plan, never driver
 branches.
 """
 
@@ -67,18 +67,29 @@ def organizer_routing(reports: DataFrame, users: DataFrame, comma_only: bool = F
     return reports.join(orgs, reports["room"] == orgs["_room"], "left").drop("_room")
 
 
-# Longest recipient list attached to reports as an array; longer lists are joined.
+# Longest recipient list attached to every report as one array.
 RECIPIENT_ARRAY_LIMIT = 10_000
 
 
-def attach_list(reports: DataFrame, audience: DataFrame) -> DataFrame:
-    """Each report once per address of ``audience`` (a list of ``email`` rows)."""
+def attach_list(reports: DataFrame, audience: DataFrame, limit: int | None = None) -> DataFrame:
+    """Each report once per address of ``audience`` (a list of ``email`` rows).
+
+    A list of at most ``limit`` addresses becomes one array (a scalar subquery) exploded on
+    every report.  A longer list is hashed into chunks of about ``limit`` addresses; each
+    report is repeated once per chunk id, joined to its chunk on that id and the chunk
+    exploded, so no array or task holds the whole list.
+    """
+    limit = limit or RECIPIENT_ARRAY_LIMIT
     emails = audience.select("email")
-    if emails.limit(RECIPIENT_ARRAY_LIMIT + 1).count() <= RECIPIENT_ARRAY_LIMIT:
+    if emails.limit(limit + 1).count() <= limit:
         listed = emails.select(F.array_sort(F.collect_list("email"))).scalar()
         return reports.select("*", F.explode(listed).alias("email"))
-    tagged = reports.withColumn("_list", F.lit(1))
-    return tagged.join(emails.withColumn("_list", F.lit(1)), "_list").drop("_list")
+    chunks = -(-emails.count() // limit)
+    grouped = emails.groupBy(F.pmod(F.xxhash64("email"), F.lit(chunks)).alias("_chunk")).agg(
+        F.collect_list("email").alias("_emails")
+    )
+    fanned = reports.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("_chunk"))
+    return fanned.join(grouped, "_chunk").select(*reports.columns, F.explode("_emails").alias("email"))
 
 
 def list_routing(reports: DataFrame, recipients: DataFrame, kind: str) -> DataFrame:

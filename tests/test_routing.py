@@ -94,3 +94,12 @@ def test_silent_when_message_is_empty(spark, listing):
     plan = routing.delivery_plan(*(spark.read.parquet(f"{listing}/{t}.parquet") for t in ("report_files", "users", "recipients")))
     messages = {"weekly": ("", "Weekly"), "monthly": ("Monthly note", "Monthly")}
     assert {r["notify"] for r in routing.render_notices(plan, messages=messages).collect()} == {False}
+
+
+def test_long_lists_are_attached_in_chunks(spark):
+    reports = spark.createDataFrame([("a.xlsx", "A"), ("b.xlsx", "B")], "path string, room string")
+    emails = spark.createDataFrame([(f"p{i}@example.org",) for i in range(23)], "email string")
+    short = routing.attach_list(reports, emails)
+    chunked = routing.attach_list(reports, emails, limit=4)
+    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, short.collect()))
+    assert chunked.count() == 46
