@@ -5,6 +5,8 @@
 Steps: merge the export files into the current-requests table (``--current``, default
 ``<out>/current_requests``), build every room's report and the organisation-wide
 report from it, and write the delivery plan of the report listing in ``--data``.
+Each output is a new run folder below ``<out>/rooms``, ``<out>/admin`` and
+``<out>/delivery_plan``; the newest run is the published one, nothing is deleted.
 Prints one line per written table with its row count.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from roomtally.plans import outputs, routing
 from roomtally.plans.exports import merge_exports
-from roomtally.sources.storage import write_and_read
+from roomtally.sources.storage import new_run, publish_run, write_and_read
 from roomtally.sources.tables import load_table
 
 
@@ -36,6 +38,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """Run one report cycle and return the row count of each written table."""
     out = args.out.rstrip("/")
     current = args.current or f"{out}/current_requests"
+    run_id, plan_path = new_run(f"{out}/delivery_plan")
     merged = merge_exports(load_table(spark, args.data, "requests"), current)
     counts = {"current_requests": merged.count()}
     rooms = outputs.room_report_run(spark, args.data, args.by, out_dir=f"{out}/rooms", current_dir=current)
@@ -51,7 +54,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
         args.test_mode,
         args.room_limit,
     )
-    counts["delivery_plan"] = write_and_read(plan, f"{out}/delivery_plan").count()
+    counts["delivery_plan"] = write_and_read(plan, plan_path).count()
+    publish_run(spark, f"{out}/delivery_plan", run_id, plan_path)
     return counts
 
 

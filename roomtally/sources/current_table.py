@@ -1,15 +1,19 @@
 """The current-requests table: one row per request id, kept as versioned Parquet.
 
 Each upsert reads the last committed version, merges the incoming rows (latest
-export date wins per request id) and writes the next version, then writes a small
-commit marker.  A reader only trusts committed versions, so a stop between the two
-writes leaves the previous version in force and a rerun writes the same next
-version again.  The merge is a max per key, which is commutative and idempotent:
-files may arrive in any order or twice and the table comes out the same.
+export date wins per request id) and writes the next version into a new attempt
+folder, then writes a small commit marker naming that folder.  A reader only
+trusts committed versions, so a stop between the two writes leaves the previous
+version in force and a rerun writes the same next version again (into a new
+attempt folder; nothing written earlier is deleted).  The merge is a max per key,
+which is commutative and idempotent: files may arrive in any order or twice and the
+table comes out the same.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,36 +23,47 @@ from roomtally.config import REQUEST_EXPORT_COLUMNS
 # Columns of the current table: the key, the other export columns and the winning export's date.
 CURRENT_COLUMNS = ("request_id", *[c for c in REQUEST_EXPORT_COLUMNS if c != "request_id"], "export_date")
 
-
-def _data_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/data/version={version}"
+_COMMIT_SCHEMA = "path string, version bigint, attempt string"
 
 
-def _commit_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/commits/version={version}"
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table_dir}/commits")
+        commits.schema  # resolves the listing
+    except AnalysisException:
+        return None
+    return commits
 
 
 def committed_version(spark: SparkSession, table_dir: str) -> int:
     """The newest committed version, 0 when nothing is committed yet."""
-    try:
-        row = spark.read.parquet(f"{table_dir}/commits").agg(F.max("version")).first()
-    except AnalysisException:
+    commits = _commits(spark, table_dir)
+    if commits is None:
         return 0
+    row = commits.agg(F.max("version")).first()
     return int(row[0]) if row and row[0] is not None else 0
 
 
+def version_path(spark: SparkSession, table_dir: str, version: int) -> str | None:
+    """Data folder of a committed version (the first committed attempt), or None."""
+    commits = _commits(spark, table_dir)
+    if commits is None:
+        return None
+    row = commits.where(F.col("version") == version).orderBy("attempt").select("path").first()
+    return row["path"] if row else None
+
+
 def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
-    try:
-        spark.read.parquet(_commit_path(table_dir, version)).schema
-    except AnalysisException:
-        return False
-    return True
+    return version_path(spark, table_dir, version) is not None
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
     if version == 0:
         return None
-    return spark.read.parquet(_data_path(table_dir, version))
+    path = version_path(spark, table_dir, version)
+    if path is None:
+        raise ValueError(f"version {version} of {table_dir} is not committed")
+    return spark.read.parquet(path)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -75,6 +90,7 @@ def upsert(incoming: DataFrame, table_dir: str, base: int | None = None, version
     is skipped, so replaying a step is harmless.  Returns the written version.
     """
     spark = incoming.sparkSession
+    table_dir = table_dir.rstrip("/")
     if base is None:
         base = committed_version(spark, table_dir)
     if version is None:
@@ -84,8 +100,9 @@ def upsert(incoming: DataFrame, table_dir: str, base: int | None = None, version
         previous = read_version(spark, table_dir, base)
         if previous is not None:
             rows = previous.select(*CURRENT_COLUMNS).unionByName(rows)
-        latest_rows(rows).write.mode("overwrite").parquet(_data_path(table_dir, version))
-        spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("overwrite").parquet(
-            _commit_path(table_dir, version)
-        )
+        attempt = uuid.uuid4().hex
+        path = f"{table_dir}/data/version={version}/attempt={attempt}"
+        latest_rows(rows).write.mode("errorifexists").parquet(path)
+        marker = spark.range(1).select(F.lit(path).alias("path"))
+        marker.write.mode("errorifexists").parquet(f"{table_dir}/commits/version={version}/attempt={attempt}")
     return read_version(spark, table_dir, version).select(*CURRENT_COLUMNS)

@@ -8,9 +8,12 @@ taken for the session.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _APP_FOLDER = "roomtally"
 
@@ -44,13 +47,40 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return output_dir(spark, job, uuid.uuid4().hex)
 
 
+def new_run(base: str) -> tuple[str, str]:
+    """A new run folder below ``base``: ``(run id, path)``.  Ids sort by start time."""
+    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return run_id, f"{base.rstrip('/')}/run={run_id}"
+
+
+def publish_run(spark: SparkSession, base: str, run_id: str, path: str) -> None:
+    """Mark a finished run folder as the newest output of ``base``.
+
+    Earlier runs are left in place (nothing is deleted); readers take the newest published
+    run, so a rerun replaces the whole output as seen through :func:`latest_run`.
+    """
+    marker = spark.range(1).select(F.lit(path).alias("path"))
+    marker.write.mode("errorifexists").parquet(f"{base.rstrip('/')}/_published/run={run_id}")
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest published run below ``base``, or None."""
+    try:
+        published = spark.read.schema("path string, run string").parquet(f"{base.rstrip('/')}/_published")
+        row = published.orderBy(F.col("run").desc()).select("path").first()
+    except AnalysisException:
+        return None
+    return row["path"] if row else None
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return it read back.
+    """Write ``df`` as Parquet to the new folder ``path`` and return it read back.
 
-    Reading the written table cuts the lineage, so later actions never recompute it.
+    Reading the written table cuts the lineage, so later actions never recompute it.  The
+    folder must not exist yet: nothing already stored is ever replaced.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

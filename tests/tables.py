@@ -40,5 +40,5 @@ def write_folder(spark, folder: str, **tables) -> str:
     os.makedirs(folder, exist_ok=True)
     for name, ddl in TABLE_SCHEMAS.items():
         rows = tables.get(name, [])
-        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
