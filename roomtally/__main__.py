@@ -61,7 +61,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = SparkSession.builder.appName("roomtally").getOrCreate()
+    spark = SparkSession.builder.appName("roomtally").config("spark.ui.enabled", "false").getOrCreate()
     for name, rows in run(spark, args).items():
         print(f"{name}\t{rows}")
     return 0
