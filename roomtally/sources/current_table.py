@@ -26,52 +26,33 @@ CURRENT_COLUMNS = ("request_id", *[c for c in REQUEST_EXPORT_COLUMNS if c != "re
 _COMMIT_SCHEMA = "path string, version bigint, attempt string"
 
 
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def committed_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Data folder of every committed version (its first committed attempt).
+
+    One small read of the commit markers: one row per committed attempt.
+    """
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table_dir}/commits")
-        commits.schema  # resolves the listing
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table_dir.rstrip('/')}/commits")
+        rows = commits.orderBy("version", "attempt").collect()
     except AnalysisException:
-        return None
-    return commits
+        return {}
+    paths: dict[int, str] = {}
+    for row in rows:
+        paths.setdefault(int(row["version"]), row["path"])
+    return paths
 
 
 def committed_version(spark: SparkSession, table_dir: str) -> int:
     """The newest committed version, 0 when nothing is committed yet."""
-    commits = _commits(spark, table_dir)
-    if commits is None:
-        return 0
-    row = commits.agg(F.max("version")).first()
-    return int(row[0]) if row and row[0] is not None else 0
-
-
-def version_path(spark: SparkSession, table_dir: str, version: int) -> str | None:
-    """Data folder of a committed version (the first committed attempt), or None."""
-    commits = _commits(spark, table_dir)
-    if commits is None:
-        return None
-    row = commits.where(F.col("version") == version).orderBy("attempt").select("path").first()
-    return row["path"] if row else None
-
-
-def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
-    return version_path(spark, table_dir, version) is not None
-
-
-def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
-    if version == 0:
-        return None
-    path = version_path(spark, table_dir, version)
-    if path is None:
-        raise ValueError(f"version {version} of {table_dir} is not committed")
-    return spark.read.parquet(path)
+    return max(committed_paths(spark, table_dir), default=0)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed current table (empty result is an error: nothing was ever merged)."""
-    version = committed_version(spark, table_dir)
-    if version == 0:
+    paths = committed_paths(spark, table_dir)
+    if not paths:
         raise ValueError(f"no committed version in {table_dir}")
-    return read_version(spark, table_dir, version).select(*CURRENT_COLUMNS)
+    return spark.read.parquet(paths[max(paths)]).select(*CURRENT_COLUMNS)
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -91,18 +72,21 @@ def upsert(incoming: DataFrame, table_dir: str, base: int | None = None, version
     """
     spark = incoming.sparkSession
     table_dir = table_dir.rstrip("/")
+    paths = committed_paths(spark, table_dir)
     if base is None:
-        base = committed_version(spark, table_dir)
+        base = max(paths, default=0)
     if version is None:
         version = base + 1
-    if not is_committed(spark, table_dir, version):
+    if version not in paths:
+        if base and base not in paths:
+            raise ValueError(f"version {base} of {table_dir} is not committed")
         rows = incoming.select(*CURRENT_COLUMNS)
-        previous = read_version(spark, table_dir, base)
-        if previous is not None:
-            rows = previous.select(*CURRENT_COLUMNS).unionByName(rows)
+        if base:
+            rows = spark.read.parquet(paths[base]).select(*CURRENT_COLUMNS).unionByName(rows)
         attempt = uuid.uuid4().hex
         path = f"{table_dir}/data/version={version}/attempt={attempt}"
         latest_rows(rows).write.mode("errorifexists").parquet(path)
         marker = spark.range(1).select(F.lit(path).alias("path"))
         marker.write.mode("errorifexists").parquet(f"{table_dir}/commits/version={version}/attempt={attempt}")
-    return read_version(spark, table_dir, version).select(*CURRENT_COLUMNS)
+        paths[version] = path
+    return spark.read.parquet(paths[version]).select(*CURRENT_COLUMNS)
