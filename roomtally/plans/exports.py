@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.sources.current_table import CURRENT_COLUMNS, upsert
-from roomtally.sources.requests import check_headers, current_requests, valid_exports
+from roomtally.sources.requests import check_headers, valid_exports, with_export_date
 from roomtally.sources.storage import run_dir
 from roomtally.sources.tables import load_table
 from roomtally.plans.sql import CURRENT_REQUESTS_CTE, with_ctes
 
 
 def export_rows(exports: DataFrame) -> DataFrame:
-    """Checked export rows reduced to one current row per request id, with ``export_date``."""
+    """Checked export rows with their ``export_date``, in the current table's columns.
+
+    Repeats are left in: the upsert keeps the newest row per request id in the same
+    aggregate that merges the previous version, so a merge costs one shuffle.
+    """
     check_headers(exports.columns)
-    current = current_requests(valid_exports(exports))
-    return current.select(*CURRENT_COLUMNS)
+    return with_export_date(valid_exports(exports)).select(*CURRENT_COLUMNS)
 
 
 def merge_exports(exports: DataFrame, table_dir: str) -> DataFrame:

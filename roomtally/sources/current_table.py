@@ -64,8 +64,11 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 
 def upsert(incoming: DataFrame, table_dir: str, base: int | None = None, version: int | None = None) -> DataFrame:
-    """Merge ``incoming`` current rows into the table and commit a new version.
+    """Merge ``incoming`` rows into the table and commit a new version.
 
+    ``incoming`` holds export rows with their ``export_date`` (repeats allowed): one
+    aggregate over the previous version and the incoming rows keeps the newest row per
+    request id, combining repeats map-side before its single shuffle.
     ``base`` is the version merged into (default: the newest committed one) and ``version``
     the one written (default ``base + 1``).  Writing a version that is already committed
     is skipped, so replaying a step is harmless.  Returns the written version.
