@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomtally.config import REQUEST_EXPORT_COLUMNS
+from roomtally.operators.joins import BROADCAST_ROW_LIMIT
 from roomtally.functions.text import file_date
 
 # Types of the export columns after reading (created_at stays text until parsed).
@@ -140,14 +141,22 @@ def with_export_date(requests: DataFrame) -> DataFrame:
 def valid_exports(requests: DataFrame) -> DataFrame:
     """Rows of export files whose every ``created_at`` is ISO date or date-time text.
 
-    A file with one bad value is dropped whole, so no report mixes half a file.
+    A file with one bad value is dropped whole, so no report mixes half a file.  The bad
+    files are found first (a scan of two columns); with none, the rows pass untouched, a
+    short list is broadcast to the anti-join, so the request rows are never shuffled by
+    file (an export may hold a large share of them), and only a list beyond the broadcast
+    limit is joined by shuffling.
     """
     bad_files = (
         requests.where(~F.col("created_at").rlike(ISO_DATE_TEXT) | F.col("created_at").isNull())
         .select("source_file")
         .distinct()
     )
-    return requests.join(bad_files, "source_file", "left_anti")
+    found = bad_files.limit(BROADCAST_ROW_LIMIT + 1).count()
+    if found == 0:
+        return requests
+    side = F.broadcast(bad_files) if found <= BROADCAST_ROW_LIMIT else bad_files
+    return requests.join(side, "source_file", "left_anti")
 
 
 def current_requests(requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
