@@ -30,7 +30,7 @@ from roomtally.functions import (
 from roomtally.sources.current_table import read_current
 from roomtally.sources.requests import current_requests
 from roomtally.sources.tables import load_table
-from roomtally.plans.sql import CLEAN_REQUESTS_CTE, CURRENT_REQUESTS_CTE, with_clean, with_ctes
+from roomtally.plans.sql import CURRENT_REQUESTS_CTE, with_clean, with_ctes
 
 # Columns of the enriched rows, in order.
 CLEAN_COLUMNS = (
