@@ -124,3 +124,15 @@ def test_inventory_factory_pattern(spark, worked):
     assert {r["factory"] for r in table} == {"VA Primary 1-2026", "_TOTAL"}
     grand = [r for r in table if r["election"] == "_TOTAL"][0]
     assert grand["total_addresses"] == 400
+
+
+def test_wide_campaign_table(spark, worked):
+    long = subtotal_reports.room_team_by_campaign(spark, worked)
+    wide = subtotal_reports.wide_campaign_table(long, ["org_name", "team_name"])
+    columns = wide.columns[2:]
+    assert columns[-1] == "All | All | All"
+    assert columns.index("Primary | VA Primary 1-2026 | VA-Arlington") < columns.index("General | GA General Runoff 2-2026 | GA-Clayton")
+    north = {r["team_name"]: r for r in wide.collect() if r["org_name"] == "North- East"}
+    assert north["All"]["All | All | All"] == 1160
+    assert north[" No Team"]["Primary | VA Primary 1-2026 | VA-Arlington"] == 1060
+    assert north[" No Team"]["General | GA General Runoff 2-2026 | GA-Clayton"] is None
