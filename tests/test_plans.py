@@ -52,3 +52,34 @@ def test_job_count_does_not_grow_with_rooms(spark, small_dir, data_dir, tmp_path
         for i, folder in enumerate([two_rooms, small_dir, data_dir])
     }
     assert len(set(counts.values())) == 1, counts
+
+
+def test_inventory_filters_reach_the_scan(spark, small_dir):
+    from roomtally.plans import inventory
+
+    text = plan_text(inventory.inventory_campaign_detail(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(factory), IsNotNull(name)" in text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [coverage.coverage_gap_report, coverage.room_profiles, outputs.report_titles],
+)
+def test_no_product_joins(spark, small_dir, query):
+    text = plan_text(query(spark, small_dir))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_delivery_plan_has_no_product_joins(spark, small_dir):
+    from roomtally.plans import routing
+    from roomtally.sources.tables import load_table
+
+    for test_mode in (False, True):
+        plan = routing.delivery_plan(
+            load_table(spark, small_dir, "report_files"),
+            load_table(spark, small_dir, "users"),
+            load_table(spark, small_dir, "recipients"),
+            test_mode,
+        )
+        text = plan_text(plan)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
