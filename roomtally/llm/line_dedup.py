@@ -1,6 +1,6 @@
 """Remove lines that repeat across a corpus, word for word or nearly so.
 
-1.  Lines are normalised (lower case, single spaces), and equal ones become one.
+1.  Lines are normalised (lower case, no outer spaces), and equal ones become one.
 2.  Each distinct line gets a 64-bit SimHash over its words.  Near copies differ in a few bits, so of
     ``BLOCKS`` blocks of bits at least two are the same in both: lines meet on each pair of blocks.
 3.  In such a bucket lines are compared with its smallest SimHash, and only those that are far from it
@@ -23,7 +23,7 @@ from roomtally.llm.tables import checkpointed, read_corpus
 from roomtally.operators.joins import broadcast_if_small
 
 # Shorter lines stay: "Yes." in two places is no copy.
-MIN_WORDS = 5
+MIN_CHARS = 25
 MAX_BITS, BLOCKS = 3, 5
 # Share of a line that may not differ.
 EDIT_SIMILARITY = 0.8
@@ -35,15 +35,14 @@ _COUNTERS = 0x0000000100000001
 
 
 def normalised(line: str | Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+    return F.lower(F.trim(line))
 
 
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """A row for each line that is long enough: doc_id, doc_key, place, line_key and its text ``line``."""
     lines = docs.select("doc_id", "doc_key", F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
     clean = lines.select("doc_id", "doc_key", "place", normalised("raw").alias("line"))
-    long_enough = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= MIN_WORDS - 1
-    return clean.where(long_enough).withColumn("line_key", F.xxhash64("line"))
+    return clean.where(F.length("line") >= MIN_CHARS).withColumn("line_key", F.xxhash64("line"))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -118,7 +117,7 @@ def line_groups(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each repeated line left only where it comes first, by document id and place.
 
-    Lines of fewer than ``MIN_WORDS`` words stay, and so do null and empty texts.  Rows without an id
+    Lines of fewer than ``MIN_CHARS`` characters stay, and so do null and empty texts.  Rows without an id
     come first.  Equal rows count as one document and are treated alike.  A document that loses all
     its lines has an empty text.  ``dropped_lines`` tells how many lines went.
     """
