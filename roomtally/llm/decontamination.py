@@ -3,8 +3,8 @@
 The index holds postings (term, document, position) of the training tokens.  It is built for the
 terms that a search starts from: each benchmark window is looked up by its rarest terms, rarity being
 counted over the whole corpus.  A posting less the term's place in the window says where the window
-would start, so the lists of its terms are intersected on that start.  Each posting also keeps the
-words around it, on which a start that all lists agree on is checked word by word.
+would start, so the lists of its terms are intersected on that start.  The few starts that all lists
+agree on are then checked word by word.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Search terms that are sent to every executor; a benchmark with more is joined by a shuffle.
 BROADCAST_TERMS = 1_000_000
+# Keys of documents to check that are sent to every executor; more are joined by a shuffle.
+BROADCAST_DOCS = 1_000_000
 
 
 def words_of(text: str | Column) -> Column:
@@ -66,44 +68,34 @@ def search_terms(docs: DataFrame, windows: DataFrame, text_col: str = "text") ->
 
 
 def positional_index(docs: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
-    """Postings of ``terms`` in ``docs`` (with a ``doc_key``): term, doc_key, position, and ``around``.
+    """Postings of ``terms`` in ``docs`` (with a ``doc_key``): term, doc_key, position and n_words.
 
-    ``around`` has the words from ``before`` places ahead of the term to as many behind it.  The last
-    word of each document is always there, with a null term if it is none of them, so ``n_words``
+    The last word of each document is always there, with a null term if it is none of them, so ``n_words``
     tells the length of every document that has words.
     """
     words = docs.select("doc_key", words_of(text_col).alias("words"))
     each = words.select("doc_key", "words", F.posexplode("words").alias("position", "word"))
     wanted = broadcast_if_small(terms.select("term").distinct(), BROADCAST_TERMS)
-    before = F.least("position", F.lit(WINDOW_WORDS - 1))
     return (
         each.join(wanted, F.lower("word") == F.col("term"), "left")
         .where(F.col("term").isNotNull() | (F.col("position") == F.size("words") - 1))
-        .select(
-            "term",
-            "doc_key",
-            "position",
-            F.size("words").cast("long").alias("n_words"),
-            before.alias("before"),
-            F.slice("words", F.col("position") - before + 1, before + WINDOW_WORDS).alias("around"),
-        )
+        .select("term", "doc_key", "position", F.size("words").cast("long").alias("n_words"))
     )
 
 
-def phrase_matches(index: DataFrame, windows: DataFrame, terms: DataFrame) -> DataFrame:
+def phrase_matches(docs: DataFrame, index: DataFrame, windows: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """Every place where a window occurs word for word: doc_key, window, start and length."""
     phrases = windows.select("window", "phrase").distinct()
-    asked = terms.groupBy("window").agg(F.count("*").alias("asked")).join(phrases, "window")
+    asked = terms.groupBy("window").agg(F.count("*").alias("asked"))
     starts = index.join(terms, "term").withColumn("start", F.col("position") - F.col("offset")).where("start >= 0")
-    agreed = (
-        starts.groupBy("doc_key", "window", "start")
-        .agg(F.count("*").alias("agreeing"), F.min(F.struct("offset", "before", "around")).alias("seen"))
-        .join(asked, "window")
-        .where("agreeing = asked")
+    agreed = checkpointed(
+        starts.groupBy("doc_key", "window", "start").count().join(asked, "window").where("count = asked").drop("count", "asked")
     )
-    first = F.col("seen.before") - F.col("seen.offset") + 1
-    there = F.transform(F.slice("seen.around", F.greatest(first, F.lit(1)), F.size("phrase")), in_lower_case)
-    return agreed.where((first > 0) & (there == F.col("phrase"))).select("doc_key", "window", "start", F.size("phrase").alias("length"))
+    found_in = broadcast_if_small(agreed.select("doc_key").distinct(), BROADCAST_DOCS)
+    words = docs.join(found_in, "doc_key").dropDuplicates(["doc_key"]).select("doc_key", words_of(text_col).alias("words"))
+    there = F.transform(F.slice("words", F.col("start") + 1, F.size("phrase")), in_lower_case)
+    both = agreed.join(phrases, "window").join(words, "doc_key")
+    return both.where(there == F.col("phrase")).select("doc_key", "window", "start", F.size("phrase").alias("length"))
 
 
 def proximity_matches(index: DataFrame, items: DataFrame, distance: int) -> DataFrame:
@@ -134,8 +126,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     once = keyed.select("doc_key", text_col)
     index = checkpointed(positional_index(once, terms, text_col))
     lengths = index.groupBy("doc_key").agg(F.max("n_words").alias("n_words"))
-    postings = index.where("term is not null").dropDuplicates(["doc_key", "position"])
-    matches = checkpointed(phrase_matches(postings, windows, terms))
+    postings = index.where("term is not null").select("term", "doc_key", "position").distinct()
+    matches = checkpointed(phrase_matches(once, postings, windows, terms, text_col))
 
     earlier = Window.partitionBy("doc_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = matches.select("doc_key", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
