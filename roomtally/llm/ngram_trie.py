@@ -6,7 +6,7 @@ of a context are a stretch of it, and a look-up is a successor search inside tha
 Elias-Fano coding, a key is split in two: its low bits are packed as they are, and its high bits are
 told by monotone pointers to the first key of each value.  (A bitmap would be smaller still, but a
 frequent word has so many children that a search would walk through long runs of it.)  Beside the keys
-lie the counts and the smoothed probabilities, rounded to a byte.
+lie the word counts and, rounded to a byte, what smoothing leaves of a pair's count and to unseen pairs.
 
 Spark counts, sorts and encodes the levels in ranges of keys.  Executors fetch the files of the levels
 once and map them into memory; what a task holds itself does not grow with the model.
@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.llm.arrow import small_batches
-from roomtally.llm.tables import checkpointed, read_corpus
+from roomtally.llm.tables import read_corpus
 from roomtally.llm.word_hashes import words_of
-from roomtally.sources.storage import run_dir
+from roomtally.sources.storage import run_dir, write_and_read
 
 # Taken off the count of each kept pair and given to all words by their frequency.
 DISCOUNT = 0.75
@@ -37,6 +37,7 @@ DISCOUNT = 0.75
 MIN_PAIR_COUNT = 2
 # Words that a task counts or scores at a time, about.
 CHUNK_WORDS = 3_000_000
+# Steps of a pair's rounded count for each factor of ten.
 _STEPS_PER_DECADE = 32
 _END = np.uint64(0x5BD1E9955BD1E995 >> 1)
 _LOW_WORD = np.uint64((1 << 32) - 1)
@@ -181,19 +182,20 @@ _LEVEL_SCHEMA = "level long, first long, width long, n long, low binary, pointer
 
 def build_trie(spark: SparkSession, texts: DataFrame, path: str) -> tuple[int, int]:
     """Write the model of the column ``text`` to the new folder ``path``; returns tokens and distinct tokens."""
-    ngrams = checkpointed(count_ngrams(texts))
+    ngrams = write_and_read(count_ngrams(texts), run_dir(spark, "ngram-counts"))  # smaller than a checkpoint
     words, pairs = ngrams.where("level = 1"), ngrams.where("level = 2")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     context = F.shiftright("key", 32)
-    totals = words.groupBy(context.alias("context")).agg(F.sum("count").alias("total"))
-    kept = pairs.withColumn("context", context).join(totals, "context")
-    share = (F.col("count") - DISCOUNT) / F.col("total")
+    given = pairs.groupBy(context.alias("context")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"))
+    # The few contexts whose short keys are the same are left to the word frequencies.
+    sharing = words.groupBy(context.alias("context")).agg(F.count("*").alias("sharing"))
+    followed = given.join(sharing.where("sharing = 1"), "context").select("context", "given")
     # Rounded down, so that a context's probabilities never add up to more than one.
-    pair_code = F.least(F.ceil(-F.log10(share) * _STEPS_PER_DECADE), F.lit(254)) + 1
-    given = kept.groupBy("context").agg(F.sum(share).alias("given"))
-    left = F.greatest(F.floor((1 - F.coalesce("given", F.lit(0.0))) * 255), F.lit(1))
-    word_rows = words.withColumn("context", context).join(given, "context", "left").select("key", "count", left.alias("code"))
-    pair_rows = kept.select("key", "count", pair_code.alias("code"))
+    left = F.greatest(F.floor((1 - F.col("given") / F.col("count")) * 255), F.lit(1))
+    word_rows = words.withColumn("context", context).join(followed, "context", "left")
+    word_rows = word_rows.select("key", "count", F.when(F.col("given").isNull(), 255).otherwise(left).alias("code"))
+    pair_code = F.least(F.floor(F.log10(F.col("count") - DISCOUNT) * _STEPS_PER_DECADE), F.lit(254)) + 1
+    pair_rows = pairs.select("key", "count", pair_code.alias("code"))
     for level, rows in ((1, word_rows), (2, pair_rows)):
         ranges = rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_encode_level(level), _LEVEL_SCHEMA)
         ranges.write.option("compression", "uncompressed").parquet(f"{path}/level={level}")
@@ -235,7 +237,8 @@ def score_tokens(trie: Trie, tokens: np.ndarray, total: int, distinct: int) -> t
     open_contexts = np.flatnonzero(left_here < 1)
     pairs, back = np.unique(pair_keys(contexts[open_contexts], tokens[open_contexts]), return_inverse=True)
     codes = trie.look_up(2, pairs)[1].astype(float)
-    seen[open_contexts] = np.where(codes > 0, 10 ** (-(codes - 1) / _STEPS_PER_DECADE), 0.0)[back]
+    together = np.where(codes > 0, 10 ** ((codes - 1) / _STEPS_PER_DECADE), 0.0)[back]
+    seen[open_contexts] = together / counts[at[open_contexts]]
     plain = frequency[where]
     return (counts > 0)[where], np.log10(plain), np.log10(seen + left_here * plain)
 
