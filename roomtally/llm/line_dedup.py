@@ -110,7 +110,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
     both = candidates.join(texts.toDF("a_key", "a_line"), "a_key").join(texts.toDF("b_key", "b_line"), "b_key")
     longest = F.greatest(F.length("a_line"), F.length("b_line"))
     allowed = F.floor(longest * (1 - EDIT_SIMILARITY)).cast("int")
-    alike = F.levenshtein("a_line", "b_line") <= allowed
+    # With a limit, only the middle of the edit table is filled, and pairs beyond the limit give -1.
+    alike = F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), allowed) >= 0
     return connected_components(both.where(alike), "a_key", "b_key", "line_key", "group_key")
 
 

@@ -168,7 +168,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col, 2 << 20):
-            place = hashed_features(batch.column(text_col)) @ weights[:-1] + weights[-1]
+            place = (hashed_features(batch.column(text_col)) @ weights[:-1] + weights[-1]).astype(float)
             scores = pa.array(1 / (1 + np.exp(-np.clip(place, -50, 50))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, score_col])
 
