@@ -37,11 +37,16 @@ def with_valid_state(rows: DataFrame, state_codes: DataFrame, out: str = "state"
 
 def coverage_rows(spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current requests outside the dropped rooms with ``room`` and valid ``state``."""
+    return all_coverage_rows(spark, data_dir, config).where("reported").drop("reported")
+
+
+def all_coverage_rows(spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All current requests with ``room``, valid ``state`` and whether the room is ``reported``."""
     current = current_requests(
         load_table(spark, data_dir, "requests"), ["request_id", "org_name", "parent_campaign_name", "addresses_count"]
     )
-    kept = current.where(~F.col("org_name").isin(list(config.coverage_drop_rooms)))
-    rows = kept.withColumn("room", safe_room_name("org_name"))
+    flagged = current.withColumn("reported", ~F.col("org_name").isin(list(config.coverage_drop_rooms)))
+    rows = flagged.withColumn("room", safe_room_name("org_name"))
     return with_valid_state(rows, load_table(spark, data_dir, "state_codes"))
 
 
@@ -96,19 +101,19 @@ def room_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each observed valid state, the rooms with requests that never wrote for it, with
+    """For each valid state observed in any request, the rooms with requests that never wrote for it, with
     the room's total addresses and organizer contacts ('' when none).
 
     The per-room, per-state sums are written once (one row per pair, bounded by rooms times
     state codes); the set of observed states and each room's own states both come from that
     written table, so the export scan and the current-row shuffle run once.
     """
-    per_state = coverage_rows(spark, data_dir).groupBy("room", "state").agg(
+    per_state = all_coverage_rows(spark, data_dir).groupBy("room", "state", "reported").agg(
         F.sum("addresses_count").alias("addresses")
     )
     per_state = write_and_read(per_state, run_dir(spark, "coverage"))
     all_states = per_state.where(F.col("state").isNotNull()).agg(F.array_sort(F.collect_set("state"))).scalar()
-    rooms = per_state.groupBy("room").agg(
+    rooms = per_state.where("reported").groupBy("room").agg(
         F.sum("addresses").alias("room_addresses"),
         F.collect_set("state").alias("_states"),
     )
@@ -204,7 +209,10 @@ COVERAGE_GAP_REPORT_SQL = with_current(
     + """
 , rooms AS (SELECT room, CAST(sum(addresses_count) AS BIGINT) AS room_addresses FROM rows GROUP BY room)
 , seen AS (SELECT DISTINCT room, state FROM rows WHERE state IS NOT NULL)
-, states AS (SELECT DISTINCT state FROM seen)
+, states AS (
+    SELECT DISTINCT code AS state FROM state_codes JOIN current_requests
+    ON code = upper(substr(parent_campaign_name, 1, 2))
+)
 SELECT s.state, r.room, r.room_addresses,
        coalesce(array_to_string(o.emails, ', '), '') AS organizer_emails,
        coalesce(array_to_string(o.names, ', '), '') AS organizer_names

@@ -123,13 +123,18 @@ def delivery_plan(
     room_limit: int = 0,
 ) -> DataFrame:
     """One row per report and recipient: room reports to organizers (or the test list in a
-    test run), the organisation-wide report to the core list (restricted in a test run)."""
+    test run), the organisation-wide report to the core list (restricted in a test run).
+
+    A test run without a test list plans no real address: each room report has a null e-mail.
+    """
     rooms = room_report_files(report_files)
     if room_limit:
         rooms = first_rooms(rooms, room_limit).drop("position")
     if test_mode:
-        room_rows = test_override(rooms, users, recipients)
-        admin_rows = attach_list(admin_report_files(report_files), restricted_core(recipients))
+        no_tests = _is_empty(recipient_list(recipients, TEST_LIST))
+        nobody = rooms.where(no_tests).withColumn("email", F.lit(None).cast("string"))
+        room_rows = list_routing(rooms, recipients, TEST_LIST).unionByName(nobody)
+        admin_rows = attach_list(admin_report_files(report_files), restricted_core(recipients)).where(~no_tests)
     else:
         room_rows = organizer_routing(rooms, users)
         admin_rows = list_routing(admin_report_files(report_files), recipients, CORE_LIST)
@@ -217,63 +222,58 @@ def report_delivery_plan(
     return write_and_read(plan, run_dir(spark, "delivery_plan"))
 
 
-# Notice texts by cadence; the wording is the sender's choice.
+# Message and subject of a notice by cadence; the wording is the sender's choice.
 DEFAULT_MESSAGES = {
-    "weekly": ("Your weekly request summary is ready.\nThank you for writing!", "Weekly request summary"),
-    "monthly": ("Your monthly request summary is ready.\nThank you for writing!", "Monthly request summary"),
+    "weekly": ("A new report is ready.", "Weekly report"),
+    "monthly": ("A new report is ready.", "Monthly report"),
 }
+LINK_BASE = "https://reports.example.org/d/"
 
 
 def render_notices(
     plan: DataFrame,
-    test_mode: bool = False,
+    links: DataFrame,
     messages: dict[str, tuple[str, str]] = DEFAULT_MESSAGES,
-    link_base: str = "https://reports.example.org/open?file=",
+    link_base: str = LINK_BASE,
     send: bool = True,
 ) -> DataFrame:
-    """Subject and HTML body of each planned delivery with an e-mail.
+    """Subject, link and HTML body of each planned delivery with an e-mail.
 
-    ``messages`` maps a cadence to (message, subject).  ``notify`` needs the send flag and
-    a non-empty message.  Room notices name the room in the subject.  The body lists the
-    addresses the report went to: all of them for the organisation-wide report and in a
-    test run, the one address for an organizer.
+    ``links`` has the id of each stored report.  A report that was never stored has no link and
+    no body, and nobody is notified of it; nor is anybody when the message is empty or ``send``
+    is off.  Each notice names the address it goes to.
     """
-    rows = plan.where(F.col("email").isNotNull())
-    weekly_msg, weekly_subject = messages["weekly"]
-    monthly_msg, monthly_subject = messages["monthly"]
-    monthly = F.col("cadence") == "monthly"
-    message = F.when(monthly, F.lit(monthly_msg)).otherwise(F.lit(weekly_msg))
-    subject = F.when(monthly, F.lit(monthly_subject)).otherwise(F.lit(weekly_subject))
-    per_report = rows.groupBy("path").agg(F.array_sort(F.collect_set("email")).alias("_all"))
-    with_all = rows.join(per_report, "path")
-    listed = F.when(F.col("is_admin") | F.lit(test_mode), F.col("_all")).otherwise(F.array(F.col("email")))
-    link = F.concat(F.lit(link_base), F.url_encode(F.substring_index("path", "/", -1)))
-    body = F.concat(
-        F.lit("<p>"), F.replace(message, F.lit("\n"), F.lit("<br>")), F.lit("</p>"),
-        F.lit("<p><a href='"), link, F.lit("'>Click here to open the report</a></p>"),
-        F.when(
-            F.size(listed) > 0,
-            F.concat(F.lit("<p><small>This report was sent to: "), F.array_join(listed, ", "), F.lit("</small></p>")),
-        ).otherwise(F.lit("")),
-    )
-    return with_all.select(
+
+    def by_cadence(part: int):
+        return F.when(F.col("cadence") == "monthly", messages["monthly"][part]).otherwise(messages["weekly"][part])
+
+    message, subject = by_cadence(0), by_cadence(1)
+    rows = plan.where(F.col("email").isNotNull()).join(links.select("path", "file_id"), "path", "left")
+    rows = rows.withColumn("link", F.concat(F.lit(link_base), F.col("file_id").cast("string")))
+    text = F.replace(message, F.lit("\n"), F.lit("<br>"))
+    return rows.select(
         "path",
         "email",
-        (F.lit(send) & (message != "")).alias("notify"),
-        F.when(F.col("is_admin"), subject).otherwise(F.concat(subject, F.lit(" — "), F.col("room"))).alias("subject"),
-        body.alias("body"),
-    )
+        (F.lit(send) & (message != "") & F.col("link").isNotNull()).alias("notify"),
+        F.when(F.col("is_admin"), subject).otherwise(F.concat(subject, F.lit(" — "), "room")).alias("subject"),
+        "link",
+        F.format_string('%s <a href="%s">%s</a> (%s)', text, F.col("link"), F.col("link"), F.col("email")).alias("_body"),
+    ).withColumn("body", F.when(F.col("link").isNotNull(), F.col("_body"))).drop("_body")
 
 
-def notice_messages(spark: SparkSession, data_dir: str, test_mode: bool = False) -> DataFrame:
-    """Notice subject and body for each planned delivery of the report listing."""
-    plan = delivery_plan(
-        load_table(spark, data_dir, "report_files"),
-        load_table(spark, data_dir, "users"),
-        load_table(spark, data_dir, "recipients"),
-        test_mode,
+def notice_messages(
+    spark: SparkSession,
+    data_dir: str,
+    test_mode: bool = False,
+    messages: dict[str, tuple[str, str]] = DEFAULT_MESSAGES,
+    link_base: str = LINK_BASE,
+    send: bool = True,
+) -> DataFrame:
+    """The notice for each planned delivery of the report listing."""
+    listing, users, recipients, links = (
+        load_table(spark, data_dir, t) for t in ("report_files", "users", "recipients", "report_links")
     )
-    return render_notices(plan, test_mode)
+    return render_notices(delivery_plan(listing, users, recipients, test_mode), links, messages, link_base, send)
 
 
 # DuckDB statements of what these queries return; the tests compare against them.

@@ -36,8 +36,8 @@ REQUEST_EXPORT_SCHEMA = T.StructType(
     ]
 )
 
-# ISO date, optionally followed by a time of day.
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+# ISO date, optionally followed by a time of day with or without a zone.
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 
 
 def missing_columns(names: Sequence[str], expected: Sequence[str] = REQUEST_EXPORT_COLUMNS) -> list[str]:
@@ -147,8 +147,9 @@ def valid_exports(requests: DataFrame) -> DataFrame:
     file (an export may hold a large share of them), and only a list beyond the broadcast
     limit is joined by shuffling.
     """
+    real_day = F.substring("created_at", 1, 10).try_cast("date").isNotNull()  # not 30 February
     bad_files = (
-        requests.where(~F.col("created_at").rlike(ISO_DATE_TEXT) | F.col("created_at").isNull())
+        requests.where(~F.coalesce(F.col("created_at").rlike(ISO_DATE_TEXT) & real_day, F.lit(False)))
         .select("source_file")
         .distinct()
     )
@@ -160,7 +161,7 @@ def valid_exports(requests: DataFrame) -> DataFrame:
 
 
 def current_requests(requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per request id: the row of the export with the latest file date.
+    """One row per request id: the row of the valid export with the latest file date.
 
     Rows repeated inside one export are exact copies, so any one stands for them.
     ``columns`` limits the carried columns to what a report needs; the winning row
@@ -168,7 +169,7 @@ def current_requests(requests: DataFrame, columns: Sequence[str] | None = None)
     single shuffle, combined map-side, so copies of one request (however many) leave
     each map task as one row and cannot pile up in one reducer.
     """
-    dated = requests if "export_date" in requests.columns else with_export_date(requests)
+    dated = requests if "export_date" in requests.columns else with_export_date(valid_exports(requests))
     if columns is None:
         columns = [c for c in REQUEST_EXPORT_COLUMNS if c != "request_id"] + ["source_file"]
     carried = [c for c in columns if c not in ("request_id", "export_date")]

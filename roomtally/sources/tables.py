@@ -28,6 +28,7 @@ TABLE_SCHEMAS = {
         "created_at timestamp_ntz"
     ),
     "report_files": "path string, length bigint, modification_time timestamp_ntz",
+    "report_links": "path string, file_id bigint",
     "recipients": "email string, name string, list_kind string, is_active boolean",
     "state_codes": "code string, kind string",
 }

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root
+from comparison import assert_same, data_root
 from roomtally.plans import (
     cleaning,
     coverage,

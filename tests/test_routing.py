@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtally.plans import routing
 from tables import write_folder
@@ -79,21 +80,23 @@ def test_test_run_with_room_limit(spark, listing):
 
 
 def test_notices(spark, listing):
-    notices = {(r["path"].rsplit("/", 1)[1], r["email"]): r for r in routing.notice_messages(spark, listing).collect()}
-    room = notices[("Bay-South Request Summary 2026-06-08-W.xlsx", "bo@example.org")]
-    assert room["notify"] and room["subject"] == "Weekly request summary — Bay-South"
-    assert room["body"].startswith("<p>Your weekly request summary is ready.<br>Thank you for writing!</p>")
-    assert "This report was sent to: bo@example.org</small>" in room["body"]
-    admin = notices[("Orgwide Summary 2026-06-08-W.xlsx", "ops@example.org")]
-    assert admin["subject"] == "Weekly request summary"
-    assert "sent to: lead@example.org, ops@example.org<" in admin["body"]
-    assert ("Quiet Room Request Summary 2026-06-08-W.xlsx", None) not in notices
-
-
-def test_silent_when_message_is_empty(spark, listing):
     plan = routing.delivery_plan(*(spark.read.parquet(f"{listing}/{t}.parquet") for t in ("report_files", "users", "recipients")))
-    messages = {"weekly": ("", "Weekly"), "monthly": ("Monthly note", "Monthly")}
-    assert {r["notify"] for r in routing.render_notices(plan, messages=messages).collect()} == {False}
+    stored = plan.where("room = 'Bay-South' or is_admin").select("path").distinct().withColumn("file_id", F.lit(7).cast("long"))
+    messages = {"weekly": ("Here it is.\nEnjoy", "Weekly"), "monthly": ("", "Monthly")}
+    notices = {(r["path"].rsplit("/", 1)[1], r["email"]): r for r in routing.render_notices(plan, stored, messages, "x/").collect()}
+    room = notices[("Bay-South Request Summary 2026-06-08-W.xlsx", "bo@example.org")]
+    assert room["notify"] and room["subject"] == "Weekly — Bay-South" and room["link"] == "x/7"
+    assert room["body"].startswith("Here it is.<br>Enjoy") and "x/7" in room["body"] and "bo@example.org" in room["body"]
+    assert notices[("Orgwide Summary 2026-06-08-W.xlsx", "ops@example.org")]["subject"] == "Weekly"
+    never_stored = [r for r in notices.values() if r["link"] is None]
+    assert never_stored and not any(r["notify"] or r["body"] for r in never_stored)
+    assert not any(r["notify"] for r in routing.render_notices(plan, stored, messages, send=False).collect())
+
+
+def test_test_run_without_a_test_list_plans_nobody(spark, listing):
+    files, users, recipients = (spark.read.parquet(f"{listing}/{t}.parquet") for t in ("report_files", "users", "recipients"))
+    plan = routing.delivery_plan(files, users, recipients.where("list_kind != 'test'"), test_mode=True).collect()
+    assert plan and all(r["email"] is None and not r["is_admin"] for r in plan)
 
 
 def test_long_lists_are_attached_in_chunks(spark):
