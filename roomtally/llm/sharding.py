@@ -92,12 +92,12 @@ class GroupEnds:
 
 
 def _spans_to_refine(ends: GroupEnds, low: int, high: int, shards: int) -> list[tuple[int, int]]:
-    """Open stretches that a cut can fall into for a capacity between ``low`` and ``high``."""
+    """For each cut, the run of open stretches it can fall into for a capacity from ``low`` to ``high``."""
     spans: list[tuple[int, int]] = []
     for first, last in zip(ends.fill(0, low, shards), ends.fill(0, high, shards, hopeful=True)):
-        for lo, hi in ends.open:
-            if lo < last + 1 and hi > first:
-                spans.append((lo, hi))
+        touched = [(lo, hi) for lo, hi in ends.open if lo <= last and hi > first]
+        if touched:
+            spans.append((touched[0][0], touched[-1][1]))
     merged: list[tuple[int, int]] = []
     for lo, hi in sorted(set(spans)):
         if merged and lo <= merged[-1][1] + 1:
