@@ -1,13 +1,14 @@
 """Remove lines that repeat across a corpus, word for word or nearly so.
 
 1.  Lines are normalised (lower case, no outer spaces), and equal ones become one.
-2.  Each distinct line gets a 64-bit SimHash over its words.  Near copies differ in a few bits, so of
+2.  Each distinct line gets a 63-bit SimHash over its words.  Near copies differ in a few bits, so of
     ``BLOCKS`` blocks of bits at least two are the same in both: lines meet on each pair of blocks.
 3.  In such a bucket lines are compared with its smallest SimHash, and only those that are far from it
-    are compared with the others.  A pair counts when the edit similarity of its texts is high enough.
+    are compared with the others.  A pair counts when the edit similarity of its words is high enough:
+    lines that hold the same words in another order are no copies.
 4.  Connected lines are one group, and its first occurrence in the corpus stays.
 
-All of it is DataFrame work: the bit counts of SimHash are sums of numbers that hold two counters each.
+All of it is DataFrame work: the bit counts of SimHash are sums of numbers that hold three counters each.
 """
 
 from __future__ import annotations
@@ -25,13 +26,16 @@ from roomtally.operators.joins import broadcast_if_small
 # Shorter lines stay: "Yes." in two places is no copy.
 MIN_CHARS = 25
 MAX_BITS, BLOCKS = 3, 5
-# Share of a line that may not differ.
+# Share of a line's words that may not differ.
 EDIT_SIMILARITY = 0.8
 # Lines whose keys are sent to every executor when their texts are fetched.
 BROADCAST_LINES = 1_000_000
 
-# The lowest bit of each of the two counters that a sum holds.
-_COUNTERS = 0x0000000100000001
+# Bits of a counter, and the lowest bit of each of the three counters that a sum holds.
+_COUNTER_BITS = 21
+_COUNTERS = 1 | 1 << _COUNTER_BITS | 1 << 2 * _COUNTER_BITS
+# The first of the characters that stand for words when lines are compared, and how many there are.
+_FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
 
 def normalised(line: str | Column) -> Column:
@@ -41,23 +45,25 @@ def normalised(line: str | Column) -> Column:
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """A row for each line that is long enough: doc_id, doc_key, place, line_key and its text ``line``."""
     lines = docs.select("doc_id", "doc_key", F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
-    clean = lines.select("doc_id", "doc_key", "place", normalised("raw").alias("line"))
-    return clean.where(F.length("line") >= MIN_CHARS).withColumn("line_key", F.xxhash64("line"))
+    long_enough = lines.where(F.length(F.trim("raw")) >= MIN_CHARS)
+    return long_enough.select("doc_id", "doc_key", "place", normalised("raw").alias("line")).withColumn("line_key", F.xxhash64("line"))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
     """``line_key`` and ``simhash`` for rows of distinct lines.
 
-    A word's hash, shifted by k bits and masked, has bits k and k + 32 in counters of 32 bits each, so
-    32 sums count all 64 bits.
+    A word's hash, shifted by k bits and masked, has bits k, k + 21 and k + 42 in counters of 21 bits
+    each, so 21 sums count 63 bits.  Beyond two million words in one line the counters run over; such a
+    line is still compared with its exact copies.
     """
     words = lines.select("line_key", F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
     ones = F.lit(_COUNTERS)
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(ones)).alias(f"c{k}") for k in range(32)]
+    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(ones)).alias(f"c{k}") for k in range(_COUNTER_BITS)]
     counted = words.groupBy("line_key").agg(F.count("*").alias("n"), *sums)
-    # With this added, a counter's bit 30 is set where more than half of the words have a one.
-    lift = (F.lit((1 << 30) - 1) - F.floor(F.col("n") / 2)) * ones
-    bits = (F.shiftleft(F.shiftrightunsigned(F.col(f"c{k}") + lift, 30).bitwiseAND(ones), k) for k in range(32))
+    # With this added, a counter's top bit is set where more than half of the words have a one.
+    top = _COUNTER_BITS - 1
+    lift = F.greatest(F.lit((1 << top) - 1) - F.floor(F.col("n") / 2), F.lit(0)) * ones
+    bits = (F.shiftleft(F.shiftrightunsigned(F.col(f"c{k}") + lift, top).bitwiseAND(ones), k) for k in range(_COUNTER_BITS))
     return counted.select("line_key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
 
 
@@ -91,6 +97,15 @@ def similar_hashes(hashes: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def words_as_characters(line: str | Column) -> Column:
+    """A text with one character for each word of ``line``, so that its edit distance counts words.
+
+    Different words have the same character once in ``_CHARACTERS`` times.
+    """
+    code = F.transform(F.split(line, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(_CHARACTERS)) + _FIRST_CHARACTER))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
 def line_groups(lines: DataFrame) -> DataFrame:
     """``line_key`` and ``group_key`` for all lines that have a near copy with another text."""
     distinct = lines.groupBy("line_key").agg(F.first("line").alias("line"))
@@ -106,12 +121,12 @@ def line_groups(lines: DataFrame) -> DataFrame:
     )
     wanted = candidates.select(F.explode(F.array("a_key", "b_key")).alias("line_key")).distinct()
     texts = lines.select("line_key", "line").join(broadcast_if_small(wanted, BROADCAST_LINES), "line_key")
-    texts = checkpointed(texts.dropDuplicates(["line_key"]))
-    both = candidates.join(texts.toDF("a_key", "a_line"), "a_key").join(texts.toDF("b_key", "b_line"), "b_key")
-    longest = F.greatest(F.length("a_line"), F.length("b_line"))
+    texts = checkpointed(texts.dropDuplicates(["line_key"]).select("line_key", words_as_characters("line").alias("words")))
+    both = candidates.join(texts.toDF("a_key", "a_words"), "a_key").join(texts.toDF("b_key", "b_words"), "b_key")
+    longest = F.greatest(F.length("a_words"), F.length("b_words"))
     allowed = F.floor(longest * (1 - EDIT_SIMILARITY)).cast("int")
     # With a limit, only the middle of the edit table is filled, and pairs beyond the limit give -1.
-    alike = F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), allowed) >= 0
+    alike = F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), allowed) >= 0
     return connected_components(both.where(alike), "a_key", "b_key", "line_key", "group_key")
 
 
