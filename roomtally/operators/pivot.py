@@ -42,11 +42,14 @@ def grouped_with_margins(
     within: Sequence[str] = (),
     out: str = "value",
     label: str = ALL_LABEL,
+    total_flag: str | None = None,
 ) -> DataFrame:
     """Long cross-tab: one row per observed cell plus the 'All' margins.
 
     Rows with a null key are left out of cells and margins alike.  Rolled-up keys carry
     ``label``; ``within`` keys never roll up.  ``value=None`` counts rows.
+    ``total_flag`` names a column that is true where the row keys are rolled up, which tells
+    a total from a key that is itself called ``label``.
     """
     if aggfunc not in AGGREGATES:
         raise ValueError(f"unknown aggregate {aggfunc!r}; choose one of {sorted(AGGREGATES)}")
@@ -67,7 +70,8 @@ def grouped_with_margins(
         F.when(F.col(f"_g_{c}") == 1, F.lit(label)).otherwise(F.col(c).cast("string")).alias(c)
         for c in row_keys + col_keys
     ]
-    return agg.select(*labelled, F.col(out).cast("bigint").alias(out))
+    flag = [(F.col(f"_g_{row_keys[0]}") == 1).alias(total_flag)] if total_flag else []
+    return agg.select(*labelled, *flag, F.col(out).cast("bigint").alias(out))
 
 
 def widen(

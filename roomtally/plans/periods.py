@@ -182,7 +182,9 @@ def wide_period_pivot(spark: SparkSession, data_dir: str, by: str = "W") -> Data
     """The organisation-wide room table in its wide presentation.
 
     The long table is written once to the run folder, so the period list and the pivot
-    both read the written copy instead of recomputing it from the exports.
+    both read the written copy instead of recomputing it from the exports.  ``is_total``
+    marks the row of all rooms, as a room may be called 'All' too.
     """
-    long = rooms_by_period(spark, data_dir, by)
-    return wide_period_table(write_and_read(long, run_dir(spark, "wide_period_pivot")), ["org_name"])
+    clean = with_period(clean_for(spark, data_dir, ROOM, by), by)
+    long = grouped_with_margins(clean, ROOM, ["period"], "addresses_count", out="addresses", total_flag="is_total")
+    return wide_period_table(write_and_read(long, run_dir(spark, "wide_period_pivot")), ["org_name", "is_total"])

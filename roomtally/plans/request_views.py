@@ -32,7 +32,7 @@ from roomtally.operators.ordering import global_position
 from roomtally.plans.cleaning import load_clean_requests
 from roomtally.plans.sql import with_clean, with_current
 from roomtally.sources.requests import current_requests, header_report
-from roomtally.sources.tables import load_table
+from roomtally.sources.tables import load_table, stored_table
 
 
 def calendar_table(requests: DataFrame) -> DataFrame:
@@ -238,10 +238,12 @@ def keyword_factories(
     )
 
 
-def factory_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factories of the current requests chosen by the default keyword rule."""
+def factory_keyword_filter(
+    spark: SparkSession, data_dir: str, cycle_token: str = "-2026", any_of: Sequence[str] = ("ga", "az")
+) -> DataFrame:
+    """Factories of the current requests chosen by a keyword rule."""
     current = current_requests(load_table(spark, data_dir, "requests"), ["request_id", "factory_name", "addresses_count"])
-    return keyword_factories(current)
+    return keyword_factories(current, cycle_token, any_of)
 
 
 FACTORY_KEYWORD_FILTER_SQL = with_current(
@@ -256,7 +258,7 @@ GROUP BY factory_name"""
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: whether its header matches the expected ordered list."""
-    return header_report(load_table(spark, data_dir, "requests"))
+    return header_report(stored_table(spark, data_dir, "requests"))
 
 
 HEADER_CHECK_SQL = "SELECT DISTINCT source_file, TRUE AS ok, '' AS missing FROM requests"

@@ -53,9 +53,11 @@ def email_forms(users: DataFrame, plus_domains: Sequence[str] = DEFAULT_CONFIG.p
     return emails.select("email", normalized_email("email", plus_domains).alias("normalized"))
 
 
-def normalize_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct roster e-mail with its plus tag removed for the configured domains."""
-    return email_forms(load_table(spark, data_dir, "users"))
+def normalize_email(
+    spark: SparkSession, data_dir: str, plus_domains: Sequence[str] = DEFAULT_CONFIG.plus_domains
+) -> DataFrame:
+    """Every distinct roster e-mail with its plus tag removed for the given domains."""
+    return email_forms(load_table(spark, data_dir, "users"), plus_domains)
 
 
 NORMALIZE_EMAIL_SQL = r"""

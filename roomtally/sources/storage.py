@@ -8,8 +8,8 @@ taken for the session.
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running reports")
-        base = _LOCAL_SCRATCH.setdefault(id(spark), tempfile.mkdtemp(prefix="roomtally-"))
+        if id(spark) not in _LOCAL_SCRATCH:
+            _LOCAL_SCRATCH[id(spark)] = tempfile.mkdtemp(prefix="roomtally-")
+        base = _LOCAL_SCRATCH[id(spark)]
     return base
 
 
@@ -49,7 +51,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def new_run(base: str) -> tuple[str, str]:
     """A new run folder below ``base``: ``(run id, path)``.  Ids sort by start time."""
-    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     return run_id, f"{base.rstrip('/')}/run={run_id}"
 
 

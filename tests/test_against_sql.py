@@ -21,6 +21,7 @@ from roomtally.plans import (
     size_mix,
     subtotal_reports,
     trends,
+    writers,
 )
 
 CASES = [
@@ -90,6 +91,10 @@ CASES = [
     (trends.room_weekly_trend, trends.ROOM_WEEKLY_TREND_SQL),
     (trends.campaign_room_reach, trends.CAMPAIGN_ROOM_REACH_SQL),
     (trends.inventory_burn_rate, trends.INVENTORY_BURN_RATE_SQL),
+    (inventory.inventory_by_levels, inventory.INVENTORY_BY_LEVELS_SQL),
+    (exports.export_change_audit, exports.EXPORT_CHANGE_AUDIT_SQL),
+    (writers.writer_activity, writers.WRITER_ACTIVITY_SQL),
+    (writers.writer_follow_up, writers.WRITER_FOLLOW_UP_SQL),
 ]
 
 MONTHLY = [
