@@ -27,9 +27,7 @@ from roomtally.functions import (
     short_campaign,
     week_ending,
 )
-from roomtally.sources.current_table import read_current
-from roomtally.sources.requests import current_requests
-from roomtally.sources.tables import load_table
+from roomtally.sources.current_table import load_current_requests
 from roomtally.plans.sql import CURRENT_REQUESTS_CTE, with_clean, with_ctes
 
 # Columns of the enriched rows, in order.
@@ -161,10 +159,7 @@ def load_clean_requests(
     With ``current_dir`` (a table kept by the export merge or the streaming ingest) the
     current rows are read from there and no shuffle is needed at all.
     """
-    if current_dir is not None:
-        current = read_current(spark, current_dir).select(*export_columns_for(columns))
-    else:
-        current = current_requests(load_table(spark, data_dir, "requests"), export_columns_for(columns))
+    current = load_current_requests(spark, data_dir, export_columns_for(columns), current_dir)
     return clean_requests(current, config, columns)
 
 
@@ -182,7 +177,7 @@ def request_cleaning(spark: SparkSession, data_dir: str, cycle_token: str = "-20
 
 def legacy_request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older reader's rows of the current requests."""
-    current = current_requests(load_table(spark, data_dir, "requests"), LEGACY_INPUT)
+    current = load_current_requests(spark, data_dir, LEGACY_INPUT)
     return legacy_clean_requests(current)
 
 

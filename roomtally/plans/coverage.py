@@ -18,7 +18,7 @@ from roomtally.functions import safe_room_name, state_prefix
 from roomtally.operators.joins import broadcast_if_small
 from roomtally.plans.cleaning import load_clean_requests
 from roomtally.plans.sql import with_clean, with_current
-from roomtally.sources.requests import current_requests
+from roomtally.sources.current_table import load_current_requests
 from roomtally.sources.roster import organizers
 from roomtally.sources.storage import run_dir, write_and_read
 from roomtally.sources.tables import load_table
@@ -42,8 +42,8 @@ def coverage_rows(spark: SparkSession, data_dir: str, config: ReportConfig = DEF
 
 def all_coverage_rows(spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """All current requests with ``room``, valid ``state`` and whether the room is ``reported``."""
-    current = current_requests(
-        load_table(spark, data_dir, "requests"), ["request_id", "org_name", "parent_campaign_name", "addresses_count"]
+    current = load_current_requests(
+        spark, data_dir, ["request_id", "org_name", "parent_campaign_name", "addresses_count"]
     )
     flagged = current.withColumn("reported", ~F.col("org_name").isin(list(config.coverage_drop_rooms)))
     rows = flagged.withColumn("room", safe_room_name("org_name"))
@@ -146,8 +146,8 @@ def room_state_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid state codes seen as campaign-name prefixes, with their requests and addresses."""
-    current = current_requests(
-        load_table(spark, data_dir, "requests"), ["request_id", "parent_campaign_name", "addresses_count"]
+    current = load_current_requests(
+        spark, data_dir, ["request_id", "parent_campaign_name", "addresses_count"]
     )
     rows = with_valid_state(current, load_table(spark, data_dir, "state_codes"))
     return (

@@ -31,6 +31,7 @@ from roomtally.functions import (
 from roomtally.operators.ordering import global_position
 from roomtally.plans.cleaning import load_clean_requests
 from roomtally.plans.sql import with_clean, with_current
+from roomtally.sources.current_table import load_current_requests
 from roomtally.sources.requests import current_requests, header_report
 from roomtally.sources.tables import load_table, stored_table
 
@@ -138,7 +139,7 @@ def first_seen_table(current: DataFrame) -> DataFrame:
 
 def factory_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen date and order of every factory of the current requests."""
-    current = current_requests(load_table(spark, data_dir, "requests"), ["request_id", "factory_name", "created_at"])
+    current = load_current_requests(spark, data_dir, ["request_id", "factory_name", "created_at"])
     return first_seen_table(current).select("factory_name", "first_day", "first_seen", "position")
 
 
@@ -242,7 +243,7 @@ def factory_keyword_filter(
     spark: SparkSession, data_dir: str, cycle_token: str = "-2026", any_of: Sequence[str] = ("ga", "az")
 ) -> DataFrame:
     """Factories of the current requests chosen by a keyword rule."""
-    current = current_requests(load_table(spark, data_dir, "requests"), ["request_id", "factory_name", "addresses_count"])
+    current = load_current_requests(spark, data_dir, ["request_id", "factory_name", "addresses_count"])
     return keyword_factories(current, cycle_token, any_of)
 
 

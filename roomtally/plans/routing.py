@@ -6,13 +6,9 @@ room's active organizers (an equi-join on the cleaned room name); the
 organisation-wide report goes to the core recipient list.  In a test run every
 room report goes to the test list instead.
 
-A recipient list (core or test) goes to every report routed to it.  Such a list
-is small: its length is checked, then it is attached to each report as one array
-from a scalar subquery and exploded, so no join pairs every report with every
-recipient and no single key collects all reports in one task.  A longer list is
-cut into chunks that are joined on a chunk id and exploded.  Decisions that depend
-on data (an empty test list) are scalar subqueries inside the plan, never driver
-branches.
+A recipient list (core or test) goes to every report routed to it.  Decisions that
+depend on data (an empty test list) are scalar subqueries inside the plan, never
+driver branches.
 """
 
 from __future__ import annotations
@@ -54,8 +50,8 @@ def admin_report_files(report_files: DataFrame) -> DataFrame:
 
 def first_rooms(reports: DataFrame, n: int = 0) -> DataFrame:
     """The first ``n`` reports by room (then path), numbered; ``n = 0`` keeps all."""
-    numbered = global_position(reports, [F.col("room"), F.col("path")])
-    return numbered if n == 0 else numbered.where(F.col("position") <= n)
+    order = [F.col("room"), F.col("path")]
+    return global_position(reports.orderBy(*order).limit(n) if n else reports, order)
 
 
 def organizer_routing(reports: DataFrame, users: DataFrame, comma_only: bool = False) -> DataFrame:
@@ -67,29 +63,20 @@ def organizer_routing(reports: DataFrame, users: DataFrame, comma_only: bool = F
     return reports.join(orgs, reports["room"] == orgs["_room"], "left").drop("_room")
 
 
-# Longest recipient list attached to every report as one array.
-RECIPIENT_ARRAY_LIMIT = 10_000
+# Parts that reports are dealt into when each of them goes to a whole list.
+REPORT_PARTS = 64
 
 
-def attach_list(reports: DataFrame, audience: DataFrame, limit: int | None = None) -> DataFrame:
+def attach_list(reports: DataFrame, audience: DataFrame) -> DataFrame:
     """Each report once per address of ``audience`` (a list of ``email`` rows).
 
-    A list of at most ``limit`` addresses becomes one array (a scalar subquery) exploded on
-    every report.  A longer list is hashed into chunks of about ``limit`` addresses; each
-    report is repeated once per chunk id, joined to its chunk on that id and the chunk
-    exploded, so no array or task holds the whole list.
+    Reports are dealt into parts and the list is repeated for each part, so the join spreads over
+    the cluster however long the list is; Spark broadcasts a short one by itself.
     """
-    limit = limit or RECIPIENT_ARRAY_LIMIT
-    emails = audience.select("email")
-    if emails.limit(limit + 1).count() <= limit:
-        listed = emails.select(F.array_sort(F.collect_list("email"))).scalar()
-        return reports.select("*", F.explode(listed).alias("email"))
-    chunks = -(-emails.count() // limit)
-    grouped = emails.groupBy(F.pmod(F.xxhash64("email"), F.lit(chunks)).alias("_chunk")).agg(
-        F.collect_list("email").alias("_emails")
-    )
-    fanned = reports.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("_chunk"))
-    return fanned.join(grouped, "_chunk").select(*reports.columns, F.explode("_emails").alias("email"))
+    dealt = reports.withColumn("_part", F.pmod(F.xxhash64(*reports.columns), F.lit(REPORT_PARTS)).cast("int"))
+    parts = F.sequence(F.lit(0), F.lit(REPORT_PARTS - 1))
+    repeated = audience.select("email", F.explode(parts).alias("_part"))
+    return dealt.join(repeated, "_part").select(*reports.columns, "email")
 
 
 def list_routing(reports: DataFrame, recipients: DataFrame, kind: str) -> DataFrame:

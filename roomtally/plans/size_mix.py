@@ -14,8 +14,7 @@ from roomtally.config import ALL_LABEL, DEFAULT_CONFIG, ReportConfig
 from roomtally.functions import safe_room_name, share
 from roomtally.operators.ordering import global_position
 from roomtally.plans.sql import with_current
-from roomtally.sources.requests import current_requests
-from roomtally.sources.tables import load_table
+from roomtally.sources.current_table import load_current_requests
 
 
 def size_flags_of(current: DataFrame, small_max: int = 60, large_min: int = 1000) -> DataFrame:
@@ -34,12 +33,12 @@ def size_flags_of(current: DataFrame, small_max: int = 60, large_min: int = 1000
 
 def size_flags(spark: SparkSession, data_dir: str, small_max: int = 60, large_min: int = 1000) -> DataFrame:
     """Size flags of every current request."""
-    current = current_requests(load_table(spark, data_dir, "requests"), ["request_id", "addresses_count"])
+    current = load_current_requests(spark, data_dir, ["request_id", "addresses_count"])
     return size_flags_of(current, small_max, large_min)
 
 
 def _room_rows(spark: SparkSession, data_dir: str, config: ReportConfig) -> DataFrame:
-    current = current_requests(load_table(spark, data_dir, "requests"), ["request_id", "org_name", "addresses_count"])
+    current = load_current_requests(spark, data_dir, ["request_id", "org_name", "addresses_count"])
     kept = current.where(~F.col("org_name").isin(list(config.silo_rooms)))
     return kept.withColumn("room", safe_room_name("org_name"))
 

@@ -13,7 +13,7 @@ from roomtally.config import DEFAULT_CONFIG, ReportConfig
 from roomtally.functions import parse_day, safe_room_name
 from roomtally.plans.outputs import publish_partitioned
 from roomtally.plans.sql import CURRENT_REQUESTS_CTE, with_ctes
-from roomtally.sources.requests import load_current_requests
+from roomtally.sources.current_table import load_current_requests
 from roomtally.sources.storage import run_dir, write_and_read
 from roomtally.sources.tables import load_table
 

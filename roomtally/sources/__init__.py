@@ -1,11 +1,11 @@
 """Readers of the exports (requests, inventory, roster, report listings) and table storage."""
 
+from roomtally.sources.current_table import load_current_requests
 from roomtally.sources.requests import (
     REQUEST_EXPORT_SCHEMA,
     check_headers,
     current_requests,
     header_report,
-    load_current_requests,
     missing_columns,
     read_export_csv,
     valid_exports,

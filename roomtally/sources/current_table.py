@@ -13,16 +13,22 @@ table comes out the same.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.config import REQUEST_EXPORT_COLUMNS
+from roomtally.sources.requests import current_requests
+from roomtally.sources.tables import load_table
 
 # Columns of the current table: the key, the other export columns and the winning export's date.
 CURRENT_COLUMNS = ("request_id", *[c for c in REQUEST_EXPORT_COLUMNS if c != "request_id"], "export_date")
 
+# Session setting that names a merged table for all request reports to read.
+CURRENT_TABLE_SETTING = "spark.roomtally.currentRequests"
+
 _COMMIT_SCHEMA = "path string, version bigint, attempt string"
 
 
@@ -55,6 +61,22 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(paths[max(paths)]).select(*CURRENT_COLUMNS)
 
 
+def load_current_requests(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], current_dir: str | None = None
+) -> DataFrame:
+    """One row per request id with ``columns`` and the export date.
+
+    They come from the merged table at ``current_dir``, or at the folder that the session names in
+    ``spark.roomtally.currentRequests``, without a shuffle.  With neither, they are chosen from all
+    export rows in ``data_dir``.
+    """
+    merged = current_dir or spark.conf.get(CURRENT_TABLE_SETTING, None)
+    if not merged:
+        return current_requests(load_table(spark, data_dir, "requests"), columns)
+    carried = [c for c in columns if c not in ("request_id", "export_date")]
+    return read_current(spark, merged).select("request_id", *carried, "export_date")
+
+
 def latest_rows(rows: DataFrame) -> DataFrame:
     """One row per request id: the greatest (export date, row) value, so the newest export
     wins and equal dates (exact copies) resolve the same way in every run."""

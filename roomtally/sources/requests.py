@@ -9,8 +9,9 @@ export with the latest file date.
 from __future__ import annotations
 
 from typing import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +71,12 @@ def header_report(requests: DataFrame, expected: Sequence[str] = REQUEST_EXPORT_
     )
 
 
+def export_name(path: str) -> Column:
+    """The export that a CSV file belongs to: the file itself, or the folder ``<name>.csv`` of its parts."""
+    folder = F.regexp_extract(path, r"([^/=]+\.csv)/[^/]*$", 1)
+    return F.when(folder != "", folder).otherwise(F.substring_index(path, "/", -1))
+
+
 def csv_header_report(spark: SparkSession, paths: Sequence[str], expected: Sequence[str] = REQUEST_EXPORT_COLUMNS) -> DataFrame:
     """One row per CSV file: its path, whether its leading column names match ``expected``
     (trimmed, lower-cased, quotes removed, in order) and the expected names that do not.
@@ -77,7 +84,7 @@ def csv_header_report(spark: SparkSession, paths: Sequence[str], expected: Seque
     All files are checked in one job: the first line of each file is the row with the
     smallest row id in the split that starts at offset 0.
     """
-    text = spark.read.text(list(paths)).select(
+    text = spark.read.option("recursiveFileLookup", True).text(list(paths)).select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -103,34 +110,37 @@ def read_export_csv(spark: SparkSession, paths: str | Iterable[str], bad_header:
     """Scan export CSV files, checking every file's header before any row is used.
 
     A file whose header does not match fails the scan (``bad_header='raise'``) or is left
-    out whole (``'drop'``).  Blank fields stay ``''`` as in the export; ``source_file`` is
-    the file's base name.
+    out whole (``'drop'``).  Quoted text may hold line breaks, and a number that does not parse
+    fails the job.  Blank fields stay ``''`` as in the export; ``source_file`` is
+    the export's file name.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if bad_header not in ("raise", "drop"):
         raise ValueError(f"bad_header must be 'raise' or 'drop', got {bad_header!r}")
-    bad = csv_header_report(spark, paths).where(~F.col("ok"))
+    checked = csv_header_report(spark, paths)
     if bad_header == "raise":
-        shown = bad.limit(5).collect()
+        shown = checked.where(~F.col("ok")).limit(5).collect()
         if shown:
             listed = "; ".join(f"{r['file_path']}: {r['missing']}" for r in shown)
             raise ValueError(f"export header does not match; missing or misplaced: {listed}")
+    else:  # file names only, as many as Spark lists for the scan
+        paths = [unquote(r["file_path"]) for r in checked.where("ok").select("file_path").collect()]
+        if not paths:
+            return spark.createDataFrame([], REQUEST_EXPORT_SCHEMA).withColumn("source_file", F.lit(""))
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("enforceSchema", True)
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", True)
         .schema(REQUEST_EXPORT_SCHEMA)
         .csv(paths)
     )
-    strings = [f.name for f in REQUEST_EXPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    rows = df.select(
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in df.columns],
-        F.col("_metadata.file_path").alias("_path"),
-    )
-    if bad_header == "drop":
-        rows = rows.join(bad.select(F.col("file_path").alias("_path")), "_path", "left_anti")
-    return rows.select(
-        *df.columns, F.substring_index(F.col("_path"), "/", -1).alias("source_file")
+    texts = {f.name for f in REQUEST_EXPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(
+        *(F.coalesce(c, F.lit("")).alias(c) if c in texts else c for c in df.columns),
+        export_name("_metadata.file_path").alias("source_file"),
     )
 
 
@@ -175,9 +185,3 @@ def current_requests(requests: DataFrame, columns: Sequence[str] | None = None)
     carried = [c for c in columns if c not in ("request_id", "export_date")]
     latest = F.max_by(F.struct(*carried, "export_date"), "export_date").alias("row")
     return dated.groupBy("request_id").agg(latest).select("request_id", "row.*")
-
-
-def load_current_requests(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    from roomtally.sources.tables import load_table
-
-    return current_requests(load_table(spark, data_dir, "requests"), columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-TABLES = ("requests", "address_counts", "users", "report_files", "recipients", "state_codes")
+TABLES = ("requests", "address_counts", "users", "report_files", "report_links", "recipients", "state_codes")
 
 
 def data_root() -> str:

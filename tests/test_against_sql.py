@@ -11,6 +11,7 @@ from comparison import assert_same, data_root
 from roomtally.plans import (
     cleaning,
     coverage,
+    delivery_audit,
     exports,
     inventory,
     outputs,
@@ -20,6 +21,7 @@ from roomtally.plans import (
     routing,
     size_mix,
     subtotal_reports,
+    supply,
     trends,
     writers,
 )
@@ -95,6 +97,8 @@ CASES = [
     (exports.export_change_audit, exports.EXPORT_CHANGE_AUDIT_SQL),
     (writers.writer_activity, writers.WRITER_ACTIVITY_SQL),
     (writers.writer_follow_up, writers.WRITER_FOLLOW_UP_SQL),
+    (delivery_audit.report_delivery_audit, delivery_audit.REPORT_DELIVERY_AUDIT_SQL),
+    (supply.campaign_supply_outlook, supply.CAMPAIGN_SUPPLY_OUTLOOK_SQL),
 ]
 
 MONTHLY = [

@@ -99,10 +99,9 @@ def test_test_run_without_a_test_list_plans_nobody(spark, listing):
     assert plan and all(r["email"] is None and not r["is_admin"] for r in plan)
 
 
-def test_long_lists_are_attached_in_chunks(spark):
+def test_each_report_meets_each_address_once(spark):
     reports = spark.createDataFrame([("a.xlsx", "A"), ("b.xlsx", "B")], "path string, room string")
     emails = spark.createDataFrame([(f"p{i}@example.org",) for i in range(23)], "email string")
-    short = routing.attach_list(reports, emails)
-    chunked = routing.attach_list(reports, emails, limit=4)
-    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, short.collect()))
-    assert chunked.count() == 46
+    attached = {(r["path"], r["email"]) for r in routing.attach_list(reports, emails).collect()}
+    assert len(attached) == routing.attach_list(reports, emails).count() == 46
+    assert routing.attach_list(reports, emails.limit(0)).count() == 0
