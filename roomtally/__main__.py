@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from roomtally.plans import outputs, routing
+from roomtally.plans.csv_cycle import run_csv_cycle
 from roomtally.plans.exports import merge_exports
 from roomtally.sources.storage import new_run, publish_run, write_and_read
 from roomtally.sources.tables import load_table
@@ -29,6 +30,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--out", required=True, help="shared folder that receives this run's tables")
     parser.add_argument("--by", default="W", help="W for weekly, M for monthly periods")
     parser.add_argument("--current", help="current-requests table to merge into (default: <out>/current_requests)")
+    parser.add_argument("--csv", action="store_true", help="--data holds CSV exports; build every report from them")
     parser.add_argument("--test-mode", action="store_true", help="route room reports to the test list")
     parser.add_argument("--room-limit", type=int, default=0, help="plan only the first n room reports (0: all)")
     return parser.parse_args(argv)
@@ -37,6 +39,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 def run(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """Run one report cycle and return the row count of each written table."""
     out = args.out.rstrip("/")
+    if args.csv:
+        exports = (f"{args.data.rstrip('/')}/{kind}" for kind in ("requests", "address_counts", "users"))
+        return {"reports": run_csv_cycle(spark, *exports, args.by, f"{out}/reports").count()}
     current = args.current or f"{out}/current_requests"
     run_id, plan_path = new_run(f"{out}/delivery_plan")
     merged = merge_exports(load_table(spark, args.data, "requests"), current)

@@ -6,6 +6,7 @@ import csv
 
 import pytest
 
+from roomtally.__main__ import parse_args, run
 from roomtally.config import REQUEST_EXPORT_COLUMNS
 from roomtally.plans import coverage, periods, size_mix
 from roomtally.plans.csv_cycle import run_csv_cycle
@@ -29,7 +30,7 @@ def csv_exports(tmp_path):
     snapshot = ["Factory", "Name", "Total Addresses", "Available Addresses", "Assigned to Organizations", "Assigned to Writers", "Is Locked"]
     users = [["Jo", "jo@example.org", "organizer", "true", "North, East"], ["Al", "al@example.org", "writer", "true", "Bay/South"]]
     return rows, [
-        write_csv(tmp_path / "counts" / SNAPSHOT.format("2026-06-08"), snapshot, [["VA Primary 1-2026", "VA-Arlington", 200, 175, 25, 10, "false"]]),
+        write_csv(tmp_path / "address_counts" / SNAPSHOT.format("2026-06-08"), snapshot, [["VA Primary 1-2026", "VA-Arlington", 200, 175, 25, 10, "false"]]),
         write_csv(tmp_path / "users" / "users.csv", ["name", "email", "role", "is_active", "organization"], users),
     ]
 
@@ -45,6 +46,12 @@ def test_cycle_from_csv_exports(spark, tmp_path, csv_exports):
     }
 
 
+def test_command_line_takes_csv_exports(spark, tmp_path, csv_exports):
+    write_csv(tmp_path / "requests" / EXPORT.format("2026-06-15"), REQUEST_EXPORT_COLUMNS, csv_exports[0])
+    args = parse_args(["--data", str(tmp_path), "--out", str(tmp_path / "out"), "--csv"])
+    assert run(spark, args) == {"reports": 3}
+
+
 def test_malformed_count_fails_the_cycle(spark, tmp_path, csv_exports):
     rows, others = csv_exports
     rows[1][6] = "1,000"
