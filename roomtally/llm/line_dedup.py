@@ -1,20 +1,21 @@
 """Remove lines that repeat across a corpus, word for word or nearly so.
 
 1.  Lines are normalised (lower case, no outer spaces), and equal ones become one.
-2.  Each distinct line gets a 63-bit SimHash over its words.  Near copies differ in a few bits, so of
-    ``BLOCKS`` blocks of bits at least two are the same in both: lines meet on each pair of blocks.
-3.  In such a bucket lines are compared with its smallest SimHash, and only those that are far from it
-    are compared with the others.  A pair counts when the edit similarity of its words is high enough:
-    lines that hold the same words in another order are no copies.
+2.  Longer lines get MinHash bands over their pairs of neighbouring words.  A line with a fifth of its
+    words changed still shares at least three of seven such pairs with the old one, and then a band
+    with a chance of 99 in 100; lines with the same words in another order hardly ever meet.
+3.  In each bucket of a band all lines are compared with one of them.
+    A pair counts when the edit similarity of its words is high enough.
 4.  Connected lines are one group, and its first occurrence in the corpus stays.
 
-All of it is DataFrame work: the bit counts of SimHash are sums of numbers that hold three counters each.
+All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 256 bits for each
+line that tell whether the words of each hash value are odd in number: an edit changes two at most.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,17 +24,16 @@ from roomtally.llm.components import connected_components
 from roomtally.llm.tables import checkpointed, read_corpus
 from roomtally.operators.joins import broadcast_if_small
 
-# Shorter lines stay: "Yes." in two places is no copy.
-MIN_CHARS = 25
-MAX_BITS, BLOCKS = 3, 5
-# Share of a line's words that may not differ.
-EDIT_SIMILARITY = 0.8
+# Shorter lines stay, even when they are equal: "Yes." in two places is no copy.
+MIN_CHARS = MIN_FUZZY_CHARS = 25
+# Hundredths of a line's words that must be the same.
+EDIT_SIMILARITY = 80
+BANDS, ROWS = 24, 2
 # Lines whose keys are sent to every executor when their texts are fetched.
 BROADCAST_LINES = 1_000_000
 
-# Bits of a counter, and the lowest bit of each of the three counters that a sum holds.
-_COUNTER_BITS = 21
-_COUNTERS = 1 | 1 << _COUNTER_BITS | 1 << 2 * _COUNTER_BITS
+# Numbers of 64 bits that hold the parities of a line's words.
+_PARITIES = [f"parity_{i}" for i in range(4)]
 # The first of the characters that stand for words when lines are compared, and how many there are.
 _FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
@@ -45,56 +45,38 @@ def normalised(line: str | Column) -> Column:
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """A row for each line that is long enough: doc_id, doc_key, place, line_key and its text ``line``."""
     lines = docs.select("doc_id", "doc_key", F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
-    long_enough = lines.where(F.length(F.trim("raw")) >= MIN_CHARS)
-    return long_enough.select("doc_id", "doc_key", "place", normalised("raw").alias("line")).withColumn("line_key", F.xxhash64("line"))
+    folded = lines.select("doc_id", "doc_key", "place", normalised("raw").alias("line"))
+    return folded.where(F.length("line") >= MIN_CHARS).withColumn("line_key", F.xxhash64("line"))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """``line_key`` and ``simhash`` for rows of distinct lines.
-
-    A word's hash, shifted by k bits and masked, has bits k, k + 21 and k + 42 in counters of 21 bits
-    each, so 21 sums count 63 bits.  Beyond two million words in one line the counters run over; such a
-    line is still compared with its exact copies.
-    """
-    words = lines.select("line_key", F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
-    ones = F.lit(_COUNTERS)
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(ones)).alias(f"c{k}") for k in range(_COUNTER_BITS)]
-    counted = words.groupBy("line_key").agg(F.count("*").alias("n"), *sums)
-    # With this added, a counter's top bit is set where more than half of the words have a one.
-    top = _COUNTER_BITS - 1
-    lift = F.greatest(F.lit((1 << top) - 1) - F.floor(F.col("n") / 2), F.lit(0)) * ones
-    bits = (F.shiftleft(F.shiftrightunsigned(F.col(f"c{k}") + lift, top).bitwiseAND(ones), k) for k in range(_COUNTER_BITS))
-    return counted.select("line_key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("simhash"))
-
-
-def _bucket_keys(simhash: str) -> Column:
-    """A key for each pair of blocks: the bits of both, and which pair it is."""
-    width = -(-64 // BLOCKS)
-    masks = [((1 << min(width, 64 - i * width)) - 1) << (i * width) for i in range(BLOCKS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in ((a | b) for a, b in combinations(masks, 2))]
-    return F.array(*(F.xxhash64(F.lit(i), F.col(simhash).bitwiseAND(F.lit(m))) for i, m in enumerate(signed)))
+def line_profiles(lines: DataFrame) -> DataFrame:
+    """``line_key``, ``n_words``, the parities and ``bands`` for rows of distinct lines."""
+    words, edge = F.split("line", " "), F.array(F.lit(""))
+    pairs = lines.select("line_key", F.explode(F.arrays_zip(F.concat(edge, words).alias("left"), F.concat(words, edge).alias("right"))).alias("pair"))
+    hashed = pairs.select("line_key", F.xxhash64("pair.left", "pair.right").alias("pair"), F.xxhash64("pair.right").alias("word"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("word").bitwiseAND(F.lit(63)).cast("int"))
+    held_by = F.shiftright("word", 6).bitwiseAND(F.lit(len(_PARITIES) - 1))
+    parities = [F.bit_xor(F.when(held_by == i, bit).otherwise(F.lit(0).cast("long"))).alias(p) for i, p in enumerate(_PARITIES)]
+    minima = [F.min(F.hash(F.lit(i), F.col("pair"))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    bands = F.array(*(F.hash(F.lit(b), *(f"m{i}" for i in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS)))
+    counted = hashed.groupBy("line_key").agg((F.count("*") - 1).cast("int").alias("n_words"), *parities, *minima)
+    return counted.select("line_key", "n_words", *_PARITIES, bands.alias("bands"))
 
 
-def similar_hashes(hashes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of SimHashes at most ``MAX_BITS`` apart that connect all that are.
+def allowed_edits(a_words: Column, b_words: Column) -> Column:
+    """How many words may differ between lines of so many words."""
+    return F.floor(F.greatest(a_words, b_words) * (100 - EDIT_SIMILARITY) / 100).cast("int")
 
-    Lines near the smallest of a bucket are connected through it, so they need no look at each other.
-    """
-
-    def near(x: str, y: str) -> Column:
-        return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_BITS
 
-    buckets = hashes.select("simhash", F.explode(_bucket_keys("simhash")).alias("bucket"))
-    in_bucket = Window.partitionBy("bucket")
-    met = buckets.select("*", F.min("simhash").over(in_bucket).alias("least"), F.max("simhash").over(in_bucket).alias("most"))
-    met = checkpointed(met.where("least != most").drop("most"))
-    others = met.where(~near("simhash", "least")).select("bucket", F.col("simhash").alias("a"))
-    members = met.where("simhash != least").select("bucket", F.col("simhash").alias("b"))
-    apart = others.join(members, "bucket").where((F.col("a") != F.col("b")) & near("a", "b"))
-    through_least = met.where(near("simhash", "least") & (F.col("simhash") != F.col("least")))
-    return through_least.select(F.col("least").alias("a"), F.col("simhash").alias("b")).union(
-        apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    ).distinct()
+def _met_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs ``a_key``, ``b_key`` of unconnected lines in one bucket that may be similar enough."""
+    a, b = some.alias("a"), others.alias("b")
+    allowed = allowed_edits(F.col("a.n_words"), F.col("b.n_words"))
+    changed = reduce(add, (F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES))
+    possible = (F.abs(F.col("a.n_words") - F.col("b.n_words")) <= allowed) & (changed <= 2 * allowed)
+    met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & possible)
+    keys = F.col("a.line_key"), F.col("b.line_key")
+    return met.select(F.least(*keys).alias("a_key"), F.greatest(*keys).alias("b_key")).distinct()
 
 
 def words_as_characters(line: str | Column) -> Column:
@@ -106,28 +88,32 @@ def words_as_characters(line: str | Column) -> Column:
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def line_groups(lines: DataFrame) -> DataFrame:
-    """``line_key`` and ``group_key`` for all lines that have a near copy with another text."""
-    distinct = lines.groupBy("line_key").agg(F.first("line").alias("line"))
-    hashes = checkpointed(simhashes(distinct))
-    pairs = similar_hashes(hashes.select("simhash").distinct())
-    first = hashes.groupBy("simhash").agg(F.min("line_key").alias("first_key"), F.count("*").alias("n"))
-    same_hash = hashes.join(first.where("n > 1"), "simhash").where("line_key != first_key")
-    sides = [first.select(F.col("simhash").alias(s), F.col("first_key").alias(f"{s}_key")) for s in ("a", "b")]
-    candidates = checkpointed(
-        same_hash.select(F.col("first_key").alias("a_key"), F.col("line_key").alias("b_key")).union(
-            pairs.join(sides[0], "a").join(sides[1], "b").select("a_key", "b_key")
-        )
-    )
+def similar_pairs(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs among ``candidates`` whose lines have few enough edits between them."""
+    candidates = checkpointed(candidates)
     wanted = candidates.select(F.explode(F.array("a_key", "b_key")).alias("line_key")).distinct()
     texts = lines.select("line_key", "line").join(broadcast_if_small(wanted, BROADCAST_LINES), "line_key")
     texts = checkpointed(texts.dropDuplicates(["line_key"]).select("line_key", words_as_characters("line").alias("words")))
     both = candidates.join(texts.toDF("a_key", "a_words"), "a_key").join(texts.toDF("b_key", "b_words"), "b_key")
-    longest = F.greatest(F.length("a_words"), F.length("b_words"))
-    allowed = F.floor(longest * (1 - EDIT_SIMILARITY)).cast("int")
+    allowed = allowed_edits(F.length("a_words"), F.length("b_words"))
     # With a limit, only the middle of the edit table is filled, and pairs beyond the limit give -1.
     alike = F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), allowed) >= 0
-    return connected_components(both.where(alike), "a_key", "b_key", "line_key", "group_key")
+    return checkpointed(both.where(alike).select("a_key", "b_key"))
+
+
+def line_groups(lines: DataFrame) -> DataFrame:
+    """``line_key`` and ``group_key`` for all lines that have a near copy with another text."""
+    lines = lines.where(F.length("line") >= MIN_FUZZY_CHARS)
+    profiles = checkpointed(line_profiles(lines.groupBy("line_key").agg(F.first("line").alias("line"))))
+    banded = profiles.select("line_key", F.posexplode("bands").alias("band", "value"))
+    buckets = banded.select("line_key", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("value")).alias("bucket"))
+    in_bucket = Window.partitionBy("bucket")
+    shared = buckets.select("*", F.min_by("line_key", F.hash("bucket", "line_key")).over(in_bucket).alias("hub"), F.count("*").over(in_bucket).alias("n"))
+    met = checkpointed(shared.where("n > 1").drop("n").join(profiles.drop("bands"), "line_key"))
+
+    alone = met.withColumn("component", F.col("line_key"))
+    links = similar_pairs(_met_pairs(alone.where("line_key = hub"), alone), lines)
+    return connected_components(links, "a_key", "b_key", "line_key", "group_key")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

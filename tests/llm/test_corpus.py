@@ -204,6 +204,20 @@ def test_repeated_lines_stay_once(spark):
     assert close != line
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    rng, rows = random.Random(8), []
+    for i in range(300):
+        words = prose(1000 + i, (5, 10, 30, 60)[i % 4]).split()
+        copy = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            copy[at] = f"other{i}x{at}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
+    found = {r.doc_id: r.dropped_lines for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    fuzzy = [i for i in range(300) if min(len(rows[2 * i][1]), len(rows[2 * i + 1][1])) >= line_dedup.MIN_FUZZY_CHARS]
+    assert len(fuzzy) > 200 and sum(found[2 * i + 1] for i in fuzzy) >= 0.97 * len(fuzzy)
+    assert not any(found[2 * i] for i in range(300))
+
+
 def test_toxicity_judges_clauses():
     grammar = toxicity.Grammar()
     strongest = lambda text: toxicity.text_weights(grammar, text)[0]
