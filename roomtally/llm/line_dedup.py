@@ -4,8 +4,9 @@
 2.  Longer lines get MinHash bands over their pairs of neighbouring words.  A line with a fifth of its
     words changed still shares at least three of seven such pairs with the old one, and then a band
     with a chance of 99 in 100; lines with the same words in another order hardly ever meet.
-3.  In each bucket of a band all lines are compared with one of them.
-    A pair counts when the edit similarity of its words is high enough.
+3.  In each bucket of a band all lines are compared with one of them.  Lines that this leaves
+    unconnected to it are then compared with all others of the bucket, unless other buckets have
+    connected them.  A pair counts when the edit similarity of its words is high enough.
 4.  Connected lines are one group, and its first occurrence in the corpus stays.
 
 All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 256 bits for each
@@ -113,6 +114,13 @@ def line_groups(lines: DataFrame) -> DataFrame:
 
     alone = met.withColumn("component", F.col("line_key"))
     links = similar_pairs(_met_pairs(alone.where("line_key = hub"), alone), lines)
+
+    components = connected_components(links, "a_key", "b_key", "line_key", "component")
+    connected = met.join(components, "line_key", "left").withColumn("component", F.coalesce("component", "line_key"))
+    hubs = connected.where("line_key = hub").select("bucket", F.col("component").alias("hub_component"))
+    others = checkpointed(connected.where("line_key != hub").join(hubs, "bucket"))
+    apart = others.where("component != hub_component")
+    links = links.union(similar_pairs(_met_pairs(apart, others), lines))
     return connected_components(links, "a_key", "b_key", "line_key", "group_key")
 
 

@@ -218,6 +218,16 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert not any(found[2 * i] for i in range(300))
 
 
+def test_near_copies_are_found_beside_a_line_that_is_none(spark, monkeypatch):
+    # With bands of no rows all lines share each bucket, so only one of them is its smallest.
+    monkeypatch.setattr(line_dedup, "ROWS", 0)
+    monkeypatch.setattr(line_dedup, "BANDS", 1)
+    lines = [prose(i, 30) for i in range(40, 46)]
+    rows = list(enumerate(lines + [re.sub(r" \w+$", " changed", line) for line in lines]))
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id for r in found if r.dropped_lines} == set(range(6, 12))
+
+
 def test_toxicity_judges_clauses():
     grammar = toxicity.Grammar()
     strongest = lambda text: toxicity.text_weights(grammar, text)[0]
