@@ -1,6 +1,6 @@
 """Remove lines that repeat across a corpus, word for word or nearly so.
 
-1.  Lines are normalised (lower case, no outer spaces), and equal ones become one.
+1.  Lines are normalised (lower case, white space folded), and equal ones become one.
 2.  Longer lines get MinHash bands over their pairs of neighbouring words.  A line with a fifth of its
     words changed still shares at least three of seven such pairs with the old one, and then a band
     with a chance of 99 in 100; lines with the same words in another order hardly ever meet.
@@ -26,13 +26,18 @@ from roomtally.llm.tables import checkpointed, read_corpus
 from roomtally.operators.joins import broadcast_if_small
 
 # Shorter lines stay, even when they are equal: "Yes." in two places is no copy.
-MIN_CHARS = MIN_FUZZY_CHARS = 25
+MIN_CHARS = 10
+# Shorter lines are only compared for being equal.
+MIN_FUZZY_CHARS = 25
 # Hundredths of a line's words that must be the same.
 EDIT_SIMILARITY = 80
 BANDS, ROWS = 24, 2
 # Lines whose keys are sent to every executor when their texts are fetched.
 BROADCAST_LINES = 1_000_000
 
+# White space that is not a single plain space.
+_SPACE = r" \t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_TO_FOLD = f"[{_SPACE}]{{2,}}|[{_SPACE[1:]}]"
 # Numbers of 64 bits that hold the parities of a line's words.
 _PARITIES = [f"parity_{i}" for i in range(4)]
 # The first of the characters that stand for words when lines are compared, and how many there are.
@@ -40,7 +45,8 @@ _FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
 
 def normalised(line: str | Column) -> Column:
-    return F.lower(F.trim(line))
+    """``line`` in lower case, with one space for each stretch of white space and none outside."""
+    return F.lower(F.trim(F.regexp_replace(line, _TO_FOLD, " ")))
 
 
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -228,6 +228,12 @@ def test_near_copies_are_found_beside_a_line_that_is_none(spark, monkeypatch):
     assert {r.doc_id for r in found if r.dropped_lines} == set(range(6, 12))
 
 
+def test_white_space_makes_no_other_line(spark):
+    rows = [(1, "All rights reserved."), (2, "All  rights\treserved.\r\nYes."), (3, "\u00a0All rights reserved. \nYes.")]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: "All rights reserved.", 2: "Yes.", 3: "Yes."}
+
+
 def test_toxicity_judges_clauses():
     grammar = toxicity.Grammar()
     strongest = lambda text: toxicity.text_weights(grammar, text)[0]
