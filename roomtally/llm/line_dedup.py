@@ -16,7 +16,7 @@ line that tell whether the words of each hash value are odd in number: an edit c
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,9 +35,9 @@ BANDS, ROWS = 24, 2
 # Lines whose keys are sent to every executor when their texts are fetched.
 BROADCAST_LINES = 1_000_000
 
-# White space that is not a single plain space.
-_SPACE = r" \t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_TO_FOLD = f"[{_SPACE}]{{2,}}|[{_SPACE[1:]}]"
+# White space other than the plain space and the line feed: of one byte, and of more.
+_SHORT_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
+_LONG_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # Numbers of 64 bits that hold the parities of a line's words.
 _PARITIES = [f"parity_{i}" for i in range(4)]
 # The first of the characters that stand for words when lines are compared, and how many there are.
@@ -46,7 +46,12 @@ _FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
 def normalised(line: str | Column) -> Column:
     """``line`` in lower case, with one space for each stretch of white space and none outside."""
-    return F.lower(F.trim(F.regexp_replace(line, _TO_FOLD, " ")))
+    line = F.col(line) if isinstance(line, str) else line
+    holds_one = lambda spaces: reduce(or_, (F.contains(line, F.lit(space)) for space in spaces))
+    # Few lines need the regular expression, which takes far longer than these searches.
+    to_fold = holds_one(["  ", *_SHORT_SPACES]) | ((F.octet_length(line) != F.length(line)) & holds_one(_LONG_SPACES))
+    folded = F.regexp_replace(line, f"[ {_SHORT_SPACES}{_LONG_SPACES}]+", " ")
+    return F.lower(F.trim(F.when(to_fold, folded).otherwise(line)))
 
 
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
