@@ -13,7 +13,7 @@
 
 A cohort too large for one task is cut into blocks, each joined by itself together with the cohort's
 first text.  Only texts that this leaves unconnected to the first text are then joined with the other
-blocks, which finds every link that still matters for the groups.
+blocks, two blocks to a task, which finds every link that still matters for the groups.
 """
 
 from __future__ import annotations
@@ -225,13 +225,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     chained = banded.join(shared, "band").where("id != hub").select("id", "hub").distinct()
     cohorts = connected_components(chained, "id", "hub", "id", "cohort")
     sized = cohorts.join(standing.select("id", "n_shingles"), "id")
-    blocks = sized.groupBy("cohort").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("long").alias("blocks"))
-    members = checkpointed(cohorts.join(blocks, "cohort"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(members, "id")
+    # A task may hold two blocks of a large cohort.
+    shares = F.sum("n_shingles") / BLOCK_SHINGLES
+    blocks = sized.groupBy("cohort").agg(F.when(shares <= 1, 1).otherwise(F.ceil(2 * shares)).cast("long").alias("blocks"))
+    own_block = F.when(F.col("id") == F.col("cohort"), -1).otherwise(F.pmod(F.xxhash64("id"), F.col("blocks")))
+    members = checkpointed(cohorts.join(blocks, "cohort").withColumn("block", own_block))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = texts.withColumn("block", F.when(F.col("id") == F.col("cohort"), -1).otherwise(own_block))
+    placed = texts.join(members, "id")
     first = placed.where("block = -1").drop("block").withColumn("block", every_block)
     found = checkpointed(
         placed.where("block >= 0").unionByName(first).groupBy("cohort", "block").applyInArrow(_join_block, "a long, b long")
@@ -239,10 +241,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = found.where("b is not null")
     strays = found.where("b is null").select(F.col("a").alias("id")).distinct()
     if not strays.isEmpty():
-        elsewhere = placed.join(strays, "id").withColumnRenamed("block", "own").withColumn("block", every_block)
-        again = placed.where("block >= 0").unionByName(elsewhere.where("own != block").drop("own"))
-        needed = elsewhere.select("cohort", "block").distinct()
-        rejoined = again.join(needed, ["cohort", "block"]).groupBy("cohort", "block").applyInArrow(_join_block, "a long, b long")
+        marked = members.where("blocks > 1 and block >= 0").join(strays.withColumn("stray", F.lit(True)), "id", "left")
+        left_open = marked.where("stray").select("cohort", F.col("block").alias("other"), F.lit(True).alias("open")).distinct()
+        met = marked.withColumn("other", every_block).where("other != block").join(left_open, ["cohort", "other"], "left")
+        pairs = met.where("stray or open").select("id", "cohort", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        rejoined = texts.join(pairs, "id").groupBy("cohort", "low", "high").applyInArrow(_join_block, "a long, b long")
         links = links.unionByName(rejoined.where("b is not null"))
 
     components = connected_components(links, "a", "b", "standing", "component")

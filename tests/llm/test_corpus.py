@@ -87,6 +87,22 @@ def test_large_cohorts_are_joined_block_by_block(spark, monkeypatch):
     assert {r.component_id for r in jaccard_join.near_duplicate_groups(docs).collect()} == {0}
 
 
+def test_texts_of_one_template_are_joined_in_bounded_blocks(spark, monkeypatch, tmp_path):
+    template = prose(70, 200)
+    texts = [f"{template} {prose(200 + i, 100)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + [f"{text} more" for text in texts])), DOCS)
+    join_block, folder = jaccard_join._join_block, str(tmp_path)
+
+    def watched(block: pa.Table) -> pa.Table:
+        with open(os.path.join(folder, f"{block.num_rows}-{block.column('id')[0]}-{os.urandom(4).hex()}"), "w"):
+            return join_block(block)
+
+    monkeypatch.setattr(jaccard_join, "_join_block", watched)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 6_000)
+    assert {r.id: r.component_id for r in jaccard_join.near_duplicate_groups(docs).collect()} == {i: i % 60 for i in range(120)}
+    assert 10 < max(int(name.split("-")[0]) for name in os.listdir(folder)) < 60
+
+
 def test_shards_are_as_even_as_groups_allow(spark):
     rng = random.Random(2)
     sizes = [rng.randint(1, 400) for _ in range(90)]
