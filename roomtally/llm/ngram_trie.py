@@ -1,12 +1,14 @@
 """An n-gram language model in a trie of Elias-Fano levels, and the scoring of texts with it.
 
-The first level holds the words of the training texts, the second the words seen more than once after
-a word.  A level is one sorted run of keys (a child's key starts with its context's), so the children
-of a context are a stretch of it, and a look-up is a successor search inside that stretch.  As in
+The first level holds the words of the training texts, the second all pairs of words in a row, and the
+third all triples.  A level is one sorted run of keys.  A child's key starts with the first bits of its
+context's and goes on with a hash of the whole context and the word, so children of a context lie close
+together and those of different contexts differ.  As in
 Elias-Fano coding, a key is split in two: its low bits are packed as they are, and its high bits are
 told by monotone pointers to the first key of each value.  (A bitmap would be smaller still, but a
 frequent word has so many children that a search would walk through long runs of it.)  Beside the keys
-lie the word counts and, rounded to a byte, what smoothing leaves of a pair's count and to unseen pairs.
+lie the word counts and, rounded to a byte each, the share of its context that smoothing leaves to a
+pair or triple, and the share that it leaves to words not seen after it.
 
 Spark counts, sorts and encodes the levels in ranges of keys.  Executors fetch the files of the levels
 once and map them into memory; what a task holds itself does not grow with the model.
@@ -28,19 +30,19 @@ from pyspark.sql import functions as F
 
 from roomtally.llm.arrow import small_batches
 from roomtally.llm.tables import read_corpus
-from roomtally.llm.word_hashes import words_of
+from roomtally.llm.word_hashes import mixed, words_of
 from roomtally.sources.storage import run_dir, write_and_read
 
-# Taken off the count of each kept pair and given to all words by their frequency.
+# Taken off the count of each pair and triple and given to all words by the level above.
 DISCOUNT = 0.75
-# Pairs seen less often are left to the word frequencies.
-MIN_PAIR_COUNT = 2
+LEVELS = 3
 # Words that a task counts or scores at a time, about.
 CHUNK_WORDS = 3_000_000
-# Steps of a pair's rounded count for each factor of ten.
-_STEPS_PER_DECADE = 32
+# Steps of a rounded share for each factor of ten.
+_STEPS_PER_DECADE = 24
 _END = np.uint64(0x5BD1E9955BD1E995 >> 1)
-_LOW_WORD = np.uint64((1 << 32) - 1)
+# Bits of a child's key that tell it from others whose contexts start alike.
+_OWN_BITS = np.uint64(39)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +57,26 @@ def contexts_of(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([[_END], tokens[:-1]]).astype(np.uint64)
 
 
-def pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (contexts >> np.uint64(32) << np.uint64(32)) | (tokens & _LOW_WORD)
+def child_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    own = mixed(mixed(contexts) + tokens) & ((np.uint64(1) << _OWN_BITS) - np.uint64(1))
+    return (contexts >> _OWN_BITS << _OWN_BITS) | own
+
+
+def ngram_keys(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per level from the second: its number, the places of tokens with such a context, the contexts and the keys.
+
+    No context reaches beyond the end before a text.
+    """
+    places, before = np.arange(len(tokens)), contexts_of(tokens)
+    contexts = before
+    for level in range(2, LEVELS + 1):
+        keys = np.zeros(len(tokens), np.uint64)
+        keys[places] = child_keys(contexts, tokens[places])
+        yield level, places, contexts, keys[places]
+        # The next context of a token is the n-gram that stops at the token before it.
+        places = places[(before[places] != _END) & (places > 0)]
+        places = places[keys[places - 1] != 0]
+        contexts = keys[places - 1]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -73,17 +93,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``level`` (1: words, 2: pairs), ``key`` and ``count`` over the column ``text``."""
+    """``level`` (1: words, 2: pairs, 3: triples), ``key``, ``context`` and ``count`` over the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _chunks(batches):
-            for level, keys in ((1, tokens), (2, pair_keys(contexts_of(tokens), tokens))):
-                found, counts = np.unique(keys, return_counts=True)
-                levels = pa.array(np.full(len(found), level, np.int8))
-                yield pa.RecordBatch.from_arrays([levels, found.astype(np.int64), counts.astype(np.int64)], ["level", "key", "count"])
+            for level, contexts, keys in ((1, np.zeros_like(tokens), tokens), *((n, c, k) for n, _, c, k in ngram_keys(tokens))):
+                found, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                columns = np.full(len(found), level, np.int8), found.astype(np.int64), contexts[first].astype(np.int64), counts.astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["level", "key", "context", "count"])
 
-    rows = texts.mapInArrow(count, "level tinyint, key long, count long")
-    return rows.groupBy("level", "key").agg(F.sum("count").alias("count")).where((F.col("level") == 1) | (F.col("count") >= MIN_PAIR_COUNT))
+    rows = texts.mapInArrow(count, "level tinyint, key long, context long, count long")
+    return rows.groupBy("level", "key").agg(F.min("context").alias("context"), F.sum("count").alias("count"))
 
 
 def encode_keys(keys: np.ndarray) -> dict[str, bytes | int]:
@@ -108,11 +128,12 @@ def encode_keys(keys: np.ndarray) -> dict[str, bytes | int]:
 class Level:
     """One range of a level, read through memory-mapped arrays."""
 
-    def __init__(self, first: int, width: int, n: int, low, pointers, counts, codes) -> None:
+    def __init__(self, first: int, width: int, n: int, low, pointers, counts, codes, left=None) -> None:
         self.first, self.width, self.n = first, width, n
         # Any eight bytes as one number, from whatever byte they start at.
         self.low = np.ndarray((max(0, len(low) - 7),), "<u8", low, strides=(1,))
         self.pointers, self.counts, self.codes = pointers.view("<u4"), counts.view("<u8"), codes
+        self.left = left
 
     def _low_bits(self, index: np.ndarray) -> np.ndarray:
         bit = index * self.width
@@ -143,24 +164,24 @@ class Trie:
 
     def __init__(self, ranges: list[tuple[int, Level]]) -> None:
         self.levels = {
-            level: sorted((r for at, r in ranges if at == level), key=lambda r: r.first) for level in (1, 2)
+            level: sorted((r for at, r in ranges if at == level), key=lambda r: r.first) for level in range(1, LEVELS + 1)
         }
 
-    def look_up(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and byte codes of sorted ``keys``; an unknown key has count 0 and code 0."""
-        counts, codes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint8)
+    def look_up(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, codes of shares and what is left, for sorted ``keys``; all 0 for an unknown key."""
+        counts, codes, left = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.uint8)
         ranges = self.levels[level]
         bounds = np.searchsorted(keys, np.array([r.first for r in ranges], np.uint64)).tolist() + [len(keys)]
         for part, start, end in zip(ranges, bounds, bounds[1:]):
             found = part.find(keys[start:end])
             known = np.flatnonzero(found >= 0)
-            codes[start + known] = part.codes[found[known]]
-            if len(part.counts):
-                counts[start + known] = part.counts[found[known]]
-        return counts, codes
+            for values, stored in ((counts, part.counts), (codes, part.codes), (left, part.left)):
+                if len(stored):
+                    values[start + known] = stored[found[known]]
+        return counts, codes, left
 
 
-_PARTS = ("low", "pointers", "counts", "codes")
+_PARTS = ("low", "pointers", "counts", "codes", "left")
 
 
 def _encode_level(level: int):
@@ -171,32 +192,32 @@ def _encode_level(level: int):
         table = pa.Table.from_batches(rows)
         coded = encode_keys(table.column("key").to_numpy().astype(np.uint64))
         coded["counts"] = table.column("count").to_numpy().astype("<u8").tobytes() if level == 1 else b""
-        coded["codes"] = table.column("code").to_numpy().astype(np.uint8).tobytes()
+        coded["codes"] = table.column("code").to_numpy().astype(np.uint8).tobytes() if level > 1 else b""
+        coded["left"] = table.column("left").to_numpy().astype(np.uint8).tobytes() if level < LEVELS else b""
         yield pa.RecordBatch.from_pydict({"level": [level], **{k: [v] for k, v in coded.items()}})
 
     return encode
 
 
-_LEVEL_SCHEMA = "level long, first long, width long, n long, low binary, pointers binary, counts binary, codes binary"
+_LEVEL_SCHEMA = "level long, first long, width long, n long, low binary, pointers binary, counts binary, codes binary, left binary"
 
 
 def build_trie(spark: SparkSession, texts: DataFrame, path: str) -> tuple[int, int]:
     """Write the model of the column ``text`` to the new folder ``path``; returns tokens and distinct tokens."""
     ngrams = write_and_read(count_ngrams(texts), run_dir(spark, "ngram-counts"))  # smaller than a checkpoint
-    words, pairs = ngrams.where("level = 1"), ngrams.where("level = 2")
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    context = F.shiftright("key", 32)
-    given = pairs.groupBy(context.alias("context")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"))
-    # The few contexts whose short keys are the same are left to the word frequencies.
-    sharing = words.groupBy(context.alias("context")).agg(F.count("*").alias("sharing"))
-    followed = given.join(sharing.where("sharing = 1"), "context").select("context", "given")
-    # Rounded down, so that a context's probabilities never add up to more than one.
-    left = F.greatest(F.floor((1 - F.col("given") / F.col("count")) * 255), F.lit(1))
-    word_rows = words.withColumn("context", context).join(followed, "context", "left")
-    word_rows = word_rows.select("key", "count", F.when(F.col("given").isNull(), 255).otherwise(left).alias("code"))
-    pair_code = F.least(F.floor(F.log10(F.col("count") - DISCOUNT) * _STEPS_PER_DECADE), F.lit(254)) + 1
-    pair_rows = pairs.select("key", "count", pair_code.alias("code"))
-    for level, rows in ((1, word_rows), (2, pair_rows)):
+    tokens, distinct = ngrams.where("level = 1").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    for level in range(1, LEVELS + 1):
+        here, below, above = (ngrams.where(F.col("level") == n) for n in (level, level + 1, level - 1))
+        given = below.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"))
+        # Both are rounded down, so that a context's probabilities never add up to more than one.
+        left = F.greatest(F.floor((1 - F.col("given") / F.col("count")) * 255), F.lit(1))
+        rows = here.join(given, "key", "left") if level < LEVELS else here.withColumn("given", F.lit(None).cast("double"))
+        rows = rows.withColumn("left", F.coalesce(left, F.lit(255)))
+        if level > 1:
+            rows = rows.join(above.select(F.col("key").alias("context"), F.col("count").alias("context_count")), "context")
+            share = (F.col("count") - DISCOUNT) / F.col("context_count")
+            rows = rows.withColumn("code", F.least(F.ceil(-F.log10(share) * _STEPS_PER_DECADE), F.lit(254)) + 1)
+        rows = rows.select("key", "count", "left", *(["code"] if level > 1 else []))
         ranges = rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_encode_level(level), _LEVEL_SCHEMA)
         ranges.write.option("compression", "uncompressed").parquet(f"{path}/level={level}")
     return int(tokens), int(distinct)
@@ -228,19 +249,22 @@ def _mapped_trie(names: tuple[str, ...]) -> Trie:
 def score_tokens(trie: Trie, tokens: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token: whether it is known, log10 of its frequency, and log10 of its probability here."""
     words, where = np.unique(tokens, return_inverse=True)
-    counts, left = trie.look_up(1, words)
-    frequency = (counts + 1) / (total + distinct + 1)
-    contexts = contexts_of(tokens)
-    at = np.minimum(np.searchsorted(words, contexts), len(words) - 1)
-    left_here = np.where((words[at] == contexts) & (counts[at] > 0), left[at] / 255, 1.0)
-    seen = np.zeros(len(tokens))
-    open_contexts = np.flatnonzero(left_here < 1)
-    pairs, back = np.unique(pair_keys(contexts[open_contexts], tokens[open_contexts]), return_inverse=True)
-    codes = trie.look_up(2, pairs)[1].astype(float)
-    together = np.where(codes > 0, 10 ** ((codes - 1) / _STEPS_PER_DECADE), 0.0)[back]
-    seen[open_contexts] = together / counts[at[open_contexts]]
-    plain = frequency[where]
-    return (counts > 0)[where], np.log10(plain), np.log10(seen + left_here * plain)
+    counts, _, left = trie.look_up(1, words)
+    plain = ((counts + 1) / (total + distinct + 1))[where]
+    # What the context of each token leaves to the level above; all of it if the context is unknown.
+    at = np.minimum(np.searchsorted(words, contexts_of(tokens)), len(words) - 1)
+    left_here = np.where((words[at] == contexts_of(tokens)) & (counts[at] > 0), left[at] / 255, 1.0)
+    full = plain.copy()
+    for level, places, _, keys in ngram_keys(tokens):
+        if level > 2:
+            left_here = left_after[places - 1]
+        found, back = np.unique(keys, return_inverse=True)
+        _, codes, left = trie.look_up(level, found)
+        shares = np.where(codes > 0, 10 ** ((1 - codes.astype(float)) / _STEPS_PER_DECADE), 0.0)
+        full[places] = shares[back] + left_here * full[places]
+        left_after = np.ones(len(tokens))
+        left_after[places] = np.where(codes > 0, left / 255, 1.0)[back]
+    return (counts > 0)[where], np.log10(plain), np.log10(full)
 
 
 def score_texts(docs: DataFrame, path: str, total: int, distinct: int, text_col: str = "text") -> DataFrame:

@@ -184,6 +184,15 @@ def test_language_model_prefers_what_it_has_read(spark, odd, tmp_path):
     assert all(r.n_tokens == 1 for r in rows if r.doc_id in (4, 5, 6))
 
 
+def test_language_model_keeps_what_it_has_read_once(spark, tmp_path):
+    path = str(tmp_path / "model")
+    # "c" follows "a b" and "d" follows "e b", once each; after "b" alone both are as likely.
+    total, distinct = ngram_trie.build_trie(spark, spark.createDataFrame([("a b c",), ("e b d",)], "text string"), path)
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b d"), (3, "a b a")], DOCS)
+    scores = {r.doc_id: r.score for r in ngram_trie.score_texts(docs, path, total, distinct).collect()}
+    assert scores[1] > scores[2] + 0.1 > scores[3] + 0.2
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(9)
     seeds = rng.normal(size=(40, 8))
