@@ -35,10 +35,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    A document that is there more than once, with the same id and text, stays once.
+    """
     groups = jaccard_join.near_duplicate_groups(docs)
     extra = groups.where("id != component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

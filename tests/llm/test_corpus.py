@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roomtally.llm import (
     byte_bpe,
     decontamination,
@@ -63,6 +64,12 @@ def test_near_duplicates_of_odd_rows(odd):
     assert found[4, 0] == 4 and found[5, 0] == 5 and found[6, 0] == 6 and found[7, 1] == 7
 
 
+def test_a_document_loaded_twice_stays_once(spark):
+    rows = [(1, prose(90, 40)), (2, prose(91, 40)), (3, prose(90, 40))]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows + rows, DOCS), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 2]
+
+
 def test_signature_tree_keeps_every_connection():
     rng = np.random.default_rng(3)
     seeds = [np.unique(rng.integers(0, 1 << 63, 60, np.uint64)) for _ in range(12)]
