@@ -1,13 +1,13 @@
 """Report orderings exposed as ``position`` columns.
 
 A report's row order is data, not a property of a DataFrame, so each ordering is
-materialised as a 1-based ``position``.  Within a group (a room) this is an ordinary
-window.  Over a whole table, a single-partition window would pull every row into one
-task, so :func:`global_position` numbers a range-partitioned sort instead: the sorted
-rows are written once with their partition and row index, each partition counts its
-rows, a tiny running sum turns those counts into offsets, and each row adds its index
-inside its partition.  Writing first matters: the range boundaries come from a
-sample, so two separate evaluations of the sort could cut the partitions differently.
+materialised as a 1-based ``position``, over the whole table or within each group (a
+room).  A window would pull a table, or the largest room, into one task.  Instead the
+rows are sorted by group and order over all tasks and written once with their partition
+and row index.  Each partition then counts its rows of each group, running sums turn the
+counts into offsets, and each row adds its index among its group's rows in the partition.
+Writing first matters: the range boundaries come from a sample, so two separate
+evaluations of the sort could cut the partitions differently.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtally.operators.joins import broadcast_if_small
 from roomtally.sources.storage import run_dir, write_and_read
 
-_PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def rank_of(c, ranks: Mapping[str, int]) -> Column:
     """Rank of a value from a small literal map; other values give null (sorted last)."""
@@ -39,36 +38,35 @@ def is_label(c, label: str) -> Column:
     return F.when(c == label, 1).otherwise(0)
 
 
-def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number the rows of ``df`` from 1 in ``order`` without a single-task window.
+def group_position(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position", kind: str = "int"
+) -> DataFrame:
+    """Number the rows of each ``group`` from 1 in ``order``, with no group held by one task.
 
-    ``order`` should be total (break ties explicitly) so the numbering is stable.
-    The per-partition counts are one row per partition, so their running sum and the
-    broadcast of the offsets stay small whatever the table size.
+    ``order`` should be total (break ties explicitly) so the numbering is stable.  Rows with a
+    null group key are a group too.  ``kind`` is the type of the number.
     """
-    spark = df.sparkSession
     tagged = write_and_read(
-        df.orderBy(*order).select(
+        df.orderBy(*group, *order).select(
             "*",
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mid"),
         ),
-        run_dir(spark, "positions"),
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _PARTITION_BITS)
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + index + 1).cast("int"))
-        .drop("_pid", "_mid", "_offset")
+        run_dir(df.sparkSession, "positions"),
     )
+    keys = [F.col(g).alias(f"_key_{i}") for i, g in enumerate(group)]
+    # One row for each partition, and one more for each further group that begins in it.
+    runs = tagged.groupBy(F.col("_pid").alias("_part"), *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*(f"_key_{i}" for i in range(len(group)))).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    same_run = F.col("_pid") == F.col("_part")
+    for i, g in enumerate(group):
+        same_run &= F.col(g).eqNullSafe(F.col(f"_key_{i}"))
+    side = broadcast_if_small(offsets) if group else F.broadcast(offsets)
+    index = F.col("_mid") - F.col("_first")
+    return tagged.join(side, same_run).select(*df.columns, (F.col("_offset") + index + 1).cast(kind).alias(name))
 
 
-def group_position(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position"
-) -> DataFrame:
-    """Number rows from 1 within each group (rows of a group are already aggregated)."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """Number all rows of ``df`` from 1 in ``order``, like :func:`group_position` with one group."""
+    return group_position(df, [], order, name, kind)
