@@ -1,27 +1,37 @@
-"""The current-requests table: one row per request id, kept as versioned Parquet.
-
-Each upsert reads the last committed version, merges the incoming rows (latest
-export date wins per request id) and writes the next version into a new attempt
-folder, then writes a small commit marker naming that folder.  A reader only
-trusts committed versions, so a stop between the two writes leaves the previous
-version in force and a rerun writes the same next version again (into a new
-attempt folder; nothing written earlier is deleted).  The merge is a max per key,
-which is commutative and idempotent: files may arrive in any order or twice and the
-table comes out the same.
+"""The current-requests table: one row per request id, merged from exports as they come.
+
+Rows are kept in buckets of neighbouring request ids.  Ids grow with time, so a new export brings
+mostly new requests and touches few of the older buckets.  A merge writes the export's rows as a new
+part of each bucket it touches and reads nothing else.  A reader takes the newest row of each request in
+the buckets with several parts; the others need no shuffle.  A bucket with too many parts is folded
+into one by the merge that touches it.
+
+The newest row per request wins, whatever the order: files may arrive in any order or twice and the
+table comes out the same.  ``sources.versions`` keeps the parts and the versions.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomtally.config import REQUEST_EXPORT_COLUMNS
 from roomtally.sources.requests import current_requests
-from roomtally.sources.tables import load_table
+from roomtally.sources.storage import remove_own
+from roomtally.sources.tables import TABLE_SCHEMAS, load_table
+from roomtally.sources.versions import (
+    MAX_PARTS,
+    Parts,
+    commit,
+    committed_version,
+    part_paths,
+    read_manifest,
+    with_parts,
+    write_parts,
+)
 
 # Columns of the current table: the key, the other export columns and the winning export's date.
 CURRENT_COLUMNS = ("request_id", *[c for c in REQUEST_EXPORT_COLUMNS if c != "request_id"], "export_date")
@@ -29,36 +39,54 @@ CURRENT_COLUMNS = ("request_id", *[c for c in REQUEST_EXPORT_COLUMNS if c != "re
 # Session setting that names a merged table for all request reports to read.
 CURRENT_TABLE_SETTING = "spark.roomtally.currentRequests"
 
-_COMMIT_SCHEMA = "path string, version bigint, attempt string"
+# Request ids in a bucket, unless a table's first merge sets another number.
+BUCKET_IDS = 1 << 22
+
+
+def _stored_rows(spark: SparkSession, table_dir: str, parts: Parts) -> DataFrame:
+    """All rows in ``parts``, older ones of a request included."""
+    declared = T.StructType.fromDDL(TABLE_SCHEMAS["requests"] + ", export_date date")
+    schema = T.StructType([declared[c] for c in CURRENT_COLUMNS])
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*part_paths(table_dir, parts))
+
+
+def _newest_of(spark: SparkSession, table_dir: str, parts: Parts, columns: Sequence[str]) -> DataFrame:
+    """One row per request in ``parts``; only buckets with several parts are shuffled."""
+    carried = [c for c in columns if c not in ("request_id", "export_date")]
+    single = {bucket: folders for bucket, folders in parts.items() if len(folders) == 1}
+    several = {bucket: folders for bucket, folders in parts.items() if len(folders) > 1}
+    rows = _stored_rows(spark, table_dir, single).select("request_id", *carried, "export_date")
+    if several:
+        rows = rows.unionByName(current_requests(_stored_rows(spark, table_dir, several), carried))
+    return rows
 
 
-def committed_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Data folder of every committed version (its first committed attempt).
+def read_current(spark: SparkSession, table_dir: str, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The newest version of the table: ``request_id``, the other ``columns`` and ``export_date``.
 
-    One small read of the commit markers: one row per committed attempt.
+    It is an error if nothing was ever merged.
     """
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table_dir.rstrip('/')}/commits")
-        rows = commits.orderBy("version", "attempt").collect()
-    except AnalysisException:
-        return {}
-    paths: dict[int, str] = {}
-    for row in rows:
-        paths.setdefault(int(row["version"]), row["path"])
-    return paths
-
-
-def committed_version(spark: SparkSession, table_dir: str) -> int:
-    """The newest committed version, 0 when nothing is committed yet."""
-    return max(committed_paths(spark, table_dir), default=0)
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed current table (empty result is an error: nothing was ever merged)."""
-    paths = committed_paths(spark, table_dir)
-    if not paths:
+    version = committed_version(spark, table_dir)
+    if not version:
         raise ValueError(f"no committed version in {table_dir}")
-    return spark.read.parquet(paths[max(paths)]).select(*CURRENT_COLUMNS)
+    return _newest_of(spark, table_dir, read_manifest(spark, table_dir, version)["parts"], columns)
+
+
+def rows_of_requests(spark: SparkSession, table_dir: str, ids: DataFrame) -> DataFrame:
+    """The current rows of the requests in ``ids`` (``request_id``); only their buckets are read."""
+    manifest = read_manifest(spark, table_dir, committed_version(spark, table_dir))
+    if not manifest["parts"]:
+        return _stored_rows(spark, table_dir, {})
+    touched = {r[0] for r in ids.select(bucket_of(manifest["bucket_ids"])).distinct().collect()}
+    parts = {bucket: folders for bucket, folders in manifest["parts"].items() if bucket in touched}
+    return latest_rows(_stored_rows(spark, table_dir, parts).join(ids.select("request_id").distinct(), "request_id", "left_semi"))
+
+
+def bucket_of(bucket_ids: int) -> Column:
+    """The bucket of a request; those without an id share one."""
+    return F.coalesce(F.floor(F.col("request_id") / bucket_ids), F.lit(-1)).alias("bucket")
 
 
 def load_current_requests(
@@ -74,7 +102,7 @@ def load_current_requests(
     if not merged:
         return current_requests(load_table(spark, data_dir, "requests"), columns)
     carried = [c for c in columns if c not in ("request_id", "export_date")]
-    return read_current(spark, merged).select("request_id", *carried, "export_date")
+    return read_current(spark, merged, carried)
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -85,33 +113,33 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("request_id").agg(best).select("request_id", "_row.*").select(*CURRENT_COLUMNS)
 
 
-def upsert(incoming: DataFrame, table_dir: str, base: int | None = None, version: int | None = None) -> DataFrame:
+def upsert(
+    incoming: DataFrame, table_dir: str, version: int | None = None, bucket_ids: int = BUCKET_IDS, **facts
+) -> DataFrame:
     """Merge ``incoming`` rows into the table and commit a new version.
 
-    ``incoming`` holds export rows with their ``export_date`` (repeats allowed): one
-    aggregate over the previous version and the incoming rows keeps the newest row per
-    request id, combining repeats map-side before its single shuffle.
-    ``base`` is the version merged into (default: the newest committed one) and ``version``
-    the one written (default ``base + 1``).  Writing a version that is already committed
-    is skipped, so replaying a step is harmless.  Returns the written version.
+    ``incoming`` holds export rows with their ``export_date`` (repeats allowed).  ``version`` is the one
+    to write (default: the next).  A version that is already committed is not written again, so
+    replaying a step is harmless; one that would leave a gap is an error.  ``facts`` are kept with the
+    version.  Returns the newest version.  Its parts stay stored while the next ones are merged, see
+    ``sources.versions.KEPT_VERSIONS``.
     """
     spark = incoming.sparkSession
-    table_dir = table_dir.rstrip("/")
-    paths = committed_paths(spark, table_dir)
-    if base is None:
-        base = max(paths, default=0)
-    if version is None:
-        version = base + 1
-    if version not in paths:
-        if base and base not in paths:
-            raise ValueError(f"version {base} of {table_dir} is not committed")
-        rows = incoming.select(*CURRENT_COLUMNS)
-        if base:
-            rows = spark.read.parquet(paths[base]).select(*CURRENT_COLUMNS).unionByName(rows)
-        attempt = uuid.uuid4().hex
-        path = f"{table_dir}/data/version={version}/attempt={attempt}"
-        latest_rows(rows).write.mode("errorifexists").parquet(path)
-        marker = spark.range(1).select(F.lit(path).alias("path"))
-        marker.write.mode("errorifexists").parquet(f"{table_dir}/commits/version={version}/attempt={attempt}")
-        paths[version] = path
-    return spark.read.parquet(paths[version]).select(*CURRENT_COLUMNS)
+    newest = committed_version(spark, table_dir)
+    version = newest + 1 if version is None else version
+    if version > newest + 1:
+        raise ValueError(f"version {version - 1} of {table_dir} is not committed")
+    if version == newest + 1:
+        before = read_manifest(spark, table_dir, newest)
+        bucket_ids = before.get("bucket_ids", bucket_ids)
+        rows = latest_rows(incoming.select(*CURRENT_COLUMNS))
+        added = write_parts(rows.withColumn("bucket", bucket_of(bucket_ids)), table_dir)
+        parts = with_parts(before["parts"], added)
+        crowded = {bucket: parts[bucket] for bucket in added if len(parts[bucket]) > MAX_PARTS}
+        if crowded:
+            folded = latest_rows(_stored_rows(spark, table_dir, crowded))
+            parts |= write_parts(folded.withColumn("bucket", bucket_of(bucket_ids)), table_dir)
+        commit(spark, table_dir, version, parts, bucket_ids=bucket_ids, **facts)
+        for path in part_paths(table_dir, {bucket: added[bucket] for bucket in crowded}):
+            remove_own(spark, path)  # folded already, so no version names them
+    return read_current(spark, table_dir).select(*CURRENT_COLUMNS)

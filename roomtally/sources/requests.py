@@ -8,16 +8,19 @@ export with the latest file date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomtally.config import REQUEST_EXPORT_COLUMNS
 from roomtally.operators.joins import BROADCAST_ROW_LIMIT
 from roomtally.functions.text import file_date
+from roomtally.sources.storage import read_start
 
 # Types of the export columns after reading (created_at stays text until parsed).
 REQUEST_EXPORT_SCHEMA = T.StructType(
@@ -37,8 +40,10 @@ REQUEST_EXPORT_SCHEMA = T.StructType(
     ]
 )
 
-# ISO date, optionally followed by a time of day with or without a zone.
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+# ISO date, optionally followed by a time of day (seconds may be missing) with or without a zone.
+ISO_DATE_TEXT = (
+    r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)?)?$"
+)
 
 
 def missing_columns(names: Sequence[str], expected: Sequence[str] = REQUEST_EXPORT_COLUMNS) -> list[str]:
@@ -77,70 +82,130 @@ def export_name(path: str) -> Column:
     return F.when(folder != "", folder).otherwise(F.substring_index(path, "/", -1))
 
 
+def csv_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """All files at and below ``paths``, as Spark lists them; no content is read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return [r["path"] for r in listed.select("path").orderBy("path").collect()]
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the first line of a CSV file, trimmed and without quotes; only that line is read."""
+    names = read_start(spark, path, "\n").lstrip("\ufeff").split(",")
+    return [n.strip().strip('"').strip() for n in names]
+
+
 def csv_header_report(spark: SparkSession, paths: Sequence[str], expected: Sequence[str] = REQUEST_EXPORT_COLUMNS) -> DataFrame:
-    """One row per CSV file: its path, whether its leading column names match ``expected``
-    (trimmed, lower-cased, quotes removed, in order) and the expected names that do not.
+    """One row per CSV file: its path, whether its leading column names match ``expected`` in order
+    (trimmed, in any case) and the expected names that do not."""
+    missing = misplaced_headers(spark, csv_files(spark, paths), expected)
+    rows = [(path, not names, ", ".join(names)) for path, names in missing.items()]
+    return spark.createDataFrame(rows, "file_path string, ok boolean, missing string")
 
-    All files are checked in one job: the first line of each file is the row with the
-    smallest row id in the split that starts at offset 0.
-    """
-    text = spark.read.option("recursiveFileLookup", True).text(list(paths)).select(
+
+def misplaced_headers(
+    spark: SparkSession, files: Sequence[str], expected: Sequence[str] = REQUEST_EXPORT_COLUMNS
+) -> dict[str, list[str]]:
+    """For each CSV file, the expected column names that its header lacks or has elsewhere."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(zip(files, pool.map(lambda f: missing_columns(csv_header(spark, f), expected), files)))
+
+
+# How exports are written: quotes inside quoted text are doubled.
+_CSV_OPTIONS = {"escape": '"'}
+
+
+def _text_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Lines of text files with their ``file``, the start of the ``block`` a task reads, their order in it
+    (``line``), and whether their number of quotes is ``odd``."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.option("lineSep", "\n").text(list(files)).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
         "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    first = text.where(F.col("_start") == 0).groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
-    names = F.transform(
-        F.split(F.col("header"), ","), lambda x: F.lower(F.trim(F.regexp_replace(x, r'^\s*"|"\s*$', "")))
-    )
-    wanted = F.array(*[F.lit(e) for e in expected])
-    misplaced = F.filter(
-        F.transform(F.sequence(F.lit(1), F.lit(len(expected))), lambda i: F.when(
-            F.try_element_at(names, i).eqNullSafe(F.element_at(wanted, i)), F.lit(None)
-        ).otherwise(F.element_at(wanted, i))),
-        lambda x: x.isNotNull(),
-    )
-    return first.select(
-        "file_path", (F.size(misplaced) == 0).alias("ok"), F.array_join(misplaced, ", ").alias("missing")
+        (quotes % 2).alias("odd"),
     )
 
 
+def files_with_broken_lines(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The files in which a quoted text may run over several lines."""
+    found = _text_lines(spark, files).where("odd = 1").select("file").distinct().collect()
+    return [unquote(r["file"]) for r in found]
+
+
+def csv_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``file`` and ``record`` for every CSV record but the headers, where quoted text may hold line breaks.
+
+    A line break ends a record only after an even number of quotes.  Each block of a file is counted
+    by itself, and the earlier blocks' quotes are carried forward, so one large file is read by many
+    tasks.  Only records over several lines are gathered from their lines.
+    """
+    lines = _text_lines(spark, files)
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
+    carried = blocks.select("file", "block", F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("carried"))
+
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    before = F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = lines.join(carried, ["file", "block"]).withColumn("begins", (F.col("carried") + before) % 2 == 0)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = placed.withColumn("number", F.count_if("begins").over(so_far))
+    whole = numbered.where("begins and odd = 0").select("file", "block", "number", F.col("value").alias("record"))
+
+    # A block may begin inside a record: the last one that began in an earlier block.
+    counts = numbered.groupBy("file", "block").agg(F.max("number").alias("n"))
+    last = F.last(F.when(F.col("n") > 0, F.struct("block", F.col("n").alias("number"))), ignorenulls=True)
+    open_records = counts.select("file", "block", last.over(earlier).alias("open"))
+    own = F.when(F.col("number") > 0, F.struct("block", "number")).otherwise(F.col("open"))
+    pieces = numbered.where("not begins or odd = 1").join(open_records, ["file", "block"]).withColumn("own", own)
+    in_order = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    joined = pieces.groupBy("file", "own").agg(F.array_join(F.transform(in_order, lambda x: x["value"]), "\n").alias("record"))
+    records = whole.unionByName(joined.select("file", "own.block", "own.number", "record"))
+    no_header = (F.col("block") > 0) | (F.col("number") > 1)
+    return records.where(no_header).select("file", F.regexp_replace("record", "\r$", "").alias("record")).where("record != ''")
+
+
 def read_export_csv(spark: SparkSession, paths: str | Iterable[str], bad_header: str = "raise") -> DataFrame:
     """Scan export CSV files, checking every file's header before any row is used.
 
     A file whose header does not match fails the scan (``bad_header='raise'``) or is left
     out whole (``'drop'``).  Quoted text may hold line breaks, and a number that does not parse
     fails the job.  Blank fields stay ``''`` as in the export; ``source_file`` is
-    the export's file name.
+    the export's file name.  A large file is read by many tasks.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
     if bad_header not in ("raise", "drop"):
         raise ValueError(f"bad_header must be 'raise' or 'drop', got {bad_header!r}")
-    checked = csv_header_report(spark, paths)
-    if bad_header == "raise":
-        shown = checked.where(~F.col("ok")).limit(5).collect()
-        if shown:
-            listed = "; ".join(f"{r['file_path']}: {r['missing']}" for r in shown)
-            raise ValueError(f"export header does not match; missing or misplaced: {listed}")
-    else:  # file names only, as many as Spark lists for the scan
-        paths = [unquote(r["file_path"]) for r in checked.where("ok").select("file_path").collect()]
-        if not paths:
-            return spark.createDataFrame([], REQUEST_EXPORT_SCHEMA).withColumn("source_file", F.lit(""))
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", True)
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-        .schema(REQUEST_EXPORT_SCHEMA)
-        .csv(paths)
-    )
+    missing = misplaced_headers(spark, csv_files(spark, [paths] if isinstance(paths, str) else list(paths)))
+    bad = [f"{path}: {', '.join(names)}" for path, names in missing.items() if names]
+    if bad and bad_header == "raise":
+        raise ValueError(f"export header does not match; missing or misplaced: {'; '.join(bad[:5])}")
+    return read_checked_csv(spark, [path for path, names in missing.items() if not names])
+
+
+def read_checked_csv(spark: SparkSession, files: Sequence[str], malformed: str | None = None) -> DataFrame:
+    """The rows of export files whose headers were found to match.
+
+    A row that does not parse fails the job or, with a column named by ``malformed``, has its text there.
+    """
+    schema, options = REQUEST_EXPORT_SCHEMA, {**_CSV_OPTIONS, "mode": "FAILFAST"}
+    if malformed:
+        schema = T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed}
+    if not files:
+        return spark.createDataFrame([], schema).withColumn("source_file", F.lit(""))
+    broken = set(files_with_broken_lines(spark, files))
+    plain = [f for f in files if f not in broken]
+    frames = []
+    if plain:
+        table = spark.read.options(header=True, enforceSchema=True, **options).schema(schema).csv(plain)
+        frames.append(table.select("*", export_name("_metadata.file_path").alias("source_file")))
+    if broken:
+        fields = F.from_csv("record", schema.toDDL(), {**options, "multiLine": "true"})
+        table = csv_records(spark, sorted(broken)).select("file", fields.alias("row"))
+        frames.append(table.select("row.*", export_name("file").alias("source_file")))
     texts = {f.name for f in REQUEST_EXPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
-    return df.select(
-        *(F.coalesce(c, F.lit("")).alias(c) if c in texts else c for c in df.columns),
-        export_name("_metadata.file_path").alias("source_file"),
+    return reduce(DataFrame.unionByName, frames).select(
+        *(F.coalesce(c, F.lit("")).alias(c) if c in texts else c for c in schema.names), "source_file"
     )
 
 
@@ -148,6 +213,13 @@ def with_export_date(requests: DataFrame) -> DataFrame:
     return requests.withColumn("export_date", file_date("source_file"))
 
 
+def files_with_bad_dates(requests: DataFrame) -> DataFrame:
+    """``source_file`` of the exports that hold a ``created_at`` which is no ISO date or date-time."""
+    real_day = F.substring("created_at", 1, 10).try_cast("date").isNotNull()  # not 30 February
+    bad = ~F.coalesce(F.col("created_at").rlike(ISO_DATE_TEXT) & real_day, F.lit(False))
+    return requests.where(bad).select("source_file").distinct()
+
+
 def valid_exports(requests: DataFrame) -> DataFrame:
     """Rows of export files whose every ``created_at`` is ISO date or date-time text.
 
@@ -157,12 +229,7 @@ def valid_exports(requests: DataFrame) -> DataFrame:
     file (an export may hold a large share of them), and only a list beyond the broadcast
     limit is joined by shuffling.
     """
-    real_day = F.substring("created_at", 1, 10).try_cast("date").isNotNull()  # not 30 February
-    bad_files = (
-        requests.where(~F.coalesce(F.col("created_at").rlike(ISO_DATE_TEXT) & real_day, F.lit(False)))
-        .select("source_file")
-        .distinct()
-    )
+    bad_files = files_with_bad_dates(requests)
     found = bad_files.limit(BROADCAST_ROW_LIMIT + 1).count()
     if found == 0:
         return requests

@@ -3,6 +3,9 @@
 Written tables cut lineage and survive lost executors.  The base folder comes from
 ``spark.checkpoint.dir``; in local mode, when it is unset, one scratch folder is
 taken for the session.
+
+Small files (headers, manifests) are read and written here through the file systems that
+Spark itself is set up for, without a Spark job.
 """
 
 from __future__ import annotations
@@ -100,3 +103,66 @@ def read_written(spark: SparkSession, path: str, schema, partition_by: list[str]
     fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
     df = spark.read.schema(StructType(fields)).parquet(path)
     return df.select(*schema.names)
+
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def read_start(spark: SparkSession, path: str, end: str) -> str:
+    """The text of a file up to the regular expression ``end``; what comes after it isn't read.
+
+    Files that Spark would unpack by their name (``.gz``) are unpacked here too.
+    """
+    files, location = _file_system(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf())
+    codec, stream = codecs.getCodec(location), files.open(location)
+    text = spark._jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, "UTF-8").useDelimiter(end)
+    try:
+        return text.next() if text.hasNext() else ""
+    finally:
+        text.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    return read_start(spark, path, r"\A")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; it must not exist yet."""
+    files, location = _file_system(spark, path)
+    if files.exists(location):
+        raise FileExistsError(path)
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_{uuid.uuid4().hex}")
+    stream = files.create(unfinished)
+    stream.write(text.encode())
+    stream.close()
+    if not files.rename(unfinished, location):
+        raise OSError(f"could not write {path}")
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if there is no such folder."""
+    files, location = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(location)) if files.exists(location) else []
+
+
+# Folders that this process has written and may remove again.
+_OWN_FOLDERS: set[str] = set()
+
+
+def own_folder(path: str) -> str:
+    """Note the new folder ``path`` as one that this process writes; returns the path."""
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process wrote, or one below it.  Anything else is left alone."""
+    if not any(path == own or path.startswith(f"{own}/") for own in _OWN_FOLDERS):
+        return False
+    _OWN_FOLDERS.discard(path)
+    files, location = _file_system(spark, path)
+    return files.delete(location, True)
