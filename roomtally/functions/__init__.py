@@ -21,7 +21,7 @@ from roomtally.functions.names import (
     short_campaign,
     state_prefix,
 )
-from roomtally.functions.numbers import percent, round_half_even_1, share
+from roomtally.functions.numbers import percent, round_half_even_1, share, share_of_tenths
 from roomtally.functions.text import (
     base_name,
     cadence_of,
@@ -52,6 +52,7 @@ __all__ = [
     "safe_room_name",
     "safe_team_name",
     "share",
+    "share_of_tenths",
     "sheet_key",
     "short_campaign",
     "state_prefix",

@@ -87,9 +87,13 @@ def keep_request(config: ReportConfig = DEFAULT_CONFIG):
 
 
 def clean_requests(
-    current: DataFrame, config: ReportConfig = DEFAULT_CONFIG, columns: Sequence[str] = CLEAN_COLUMNS
+    current: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+    columns: Sequence[str] = CLEAN_COLUMNS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Filter and enrich current requests (see the module docstring) into ``columns``."""
+    """Filter and enrich current requests (see the module docstring) into ``columns``; further columns
+    named in ``keep`` stay as they are."""
     day = parse_day("created_at")
     derived = {
         "request_id": F.col("request_id"),
@@ -106,7 +110,7 @@ def clean_requests(
         "parent_campaign_name": short_campaign("parent_campaign_name"),
         "election": classify_election("factory_name", config),
     }
-    return current.where(keep_request(config)).select(*[derived[c].alias(c) for c in columns])
+    return current.where(keep_request(config)).select(*[derived[c].alias(c) for c in columns], *keep)
 
 
 def legacy_clean_requests(current: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

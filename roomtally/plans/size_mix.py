@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.config import ALL_LABEL, DEFAULT_CONFIG, ReportConfig
-from roomtally.functions import safe_room_name, share
+from roomtally.functions import safe_room_name, share, share_of_tenths
 from roomtally.operators.ordering import global_position
 from roomtally.plans.sql import with_current
 from roomtally.sources.current_table import load_current_requests
@@ -59,12 +59,12 @@ def size_mix_table(rows: DataFrame, bands: dict[str, F.Column]) -> DataFrame:
     ).drop("_g")
 
 
-def _with_shares(table: DataFrame, bands: list[str]) -> DataFrame:
+def _with_shares(table: DataFrame, bands: list[str], ratio=share) -> DataFrame:
     shares = []
     for b in bands:
-        shares.append(share(b, "requests").alias(f"pct_{b}"))
+        shares.append(ratio(b, "requests").alias(f"pct_{b}"))
     for b in bands:
-        shares.append(share(f"{b}_quant", "addresses").alias(f"pct_{b}_quant"))
+        shares.append(ratio(f"{b}_quant", "addresses").alias(f"pct_{b}_quant"))
     return table.select("*", *shares)
 
 
@@ -75,7 +75,7 @@ def size_mix_report(spark: SparkSession, data_dir: str, config: ReportConfig = D
         "small": F.col("addresses_count") <= config.small_max,
         "large": F.col("addresses_count") >= config.large_min,
     }
-    table = _with_shares(size_mix_table(_room_rows(spark, data_dir, config), bands), list(bands))
+    table = _with_shares(size_mix_table(_room_rows(spark, data_dir, config), bands), list(bands), share_of_tenths)
     return table.select(
         "room", "addresses", "requests", "small", "large", "small_quant", "large_quant",
         "pct_small", "pct_large", "pct_small_quant", "pct_large_quant",
@@ -114,7 +114,11 @@ def _pct(a: str, b: str) -> str:
     return f"round_even((CAST({a} AS DOUBLE) / nullif({b}, 0)) * 100, 1)"
 
 
-def _mix_sql(b1: str, c1: str, b2: str, c2: str, head: list[str]) -> str:
+def _pct_of_tenths(a: str, b: str) -> str:
+    return f"round_even((CAST({a} AS DOUBLE) / nullif({b}, 0)) * 100 * 10, 0) / 10"
+
+
+def _mix_sql(b1: str, c1: str, b2: str, c2: str, head: list[str], pct=_pct) -> str:
     def agg(key: str) -> str:
         return (f"SELECT {key} AS room, CAST(sum(addresses_count) AS BIGINT) AS addresses, CAST(count(*) AS BIGINT) AS requests, "
                 f"CAST(sum(CASE WHEN {c1} THEN 1 ELSE 0 END) AS BIGINT) AS {b1}, "
@@ -122,14 +126,15 @@ def _mix_sql(b1: str, c1: str, b2: str, c2: str, head: list[str]) -> str:
                 f"CAST(sum(CASE WHEN {c1} THEN addresses_count ELSE 0 END) AS BIGINT) AS {b1}_quant, "
                 f"CAST(sum(CASE WHEN {c2} THEN addresses_count ELSE 0 END) AS BIGINT) AS {b2}_quant FROM rows")
     body = (f", t AS ({agg('room')} GROUP BY room UNION ALL {agg(repr(ALL_LABEL))})\n"
-            f"SELECT {', '.join(head)}, {_pct(b1, 'requests')} AS pct_{b1}, {_pct(b2, 'requests')} AS pct_{b2}, "
-            f"{_pct(b1 + '_quant', 'addresses')} AS pct_{b1}_quant, {_pct(b2 + '_quant', 'addresses')} AS pct_{b2}_quant FROM t")
+            f"SELECT {', '.join(head)}, {pct(b1, 'requests')} AS pct_{b1}, {pct(b2, 'requests')} AS pct_{b2}, "
+            f"{pct(b1 + '_quant', 'addresses')} AS pct_{b1}_quant, {pct(b2 + '_quant', 'addresses')} AS pct_{b2}_quant FROM t")
     return with_current(_ROWS + body)
 
 
 SIZE_MIX_REPORT_SQL = _mix_sql(
     "small", "addresses_count <= 60", "large", "addresses_count >= 1000",
     ["room", "addresses", "requests", "small", "large", "small_quant", "large_quant"],
+    _pct_of_tenths,
 )
 SIZE_MIX_CUMULATIVE_SQL = _mix_sql(
     "small", "addresses_count < 100", "medium", "addresses_count < 250",

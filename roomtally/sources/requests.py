@@ -213,11 +213,15 @@ def with_export_date(requests: DataFrame) -> DataFrame:
     return requests.withColumn("export_date", file_date("source_file"))
 
 
+def is_iso_date(text: str) -> Column:
+    """Whether a text column holds an ISO date or date-time."""
+    real_day = F.substring(text, 1, 10).try_cast("date").isNotNull()  # not 30 February
+    return F.coalesce(F.col(text).rlike(ISO_DATE_TEXT) & real_day, F.lit(False))
+
+
 def files_with_bad_dates(requests: DataFrame) -> DataFrame:
     """``source_file`` of the exports that hold a ``created_at`` which is no ISO date or date-time."""
-    real_day = F.substring("created_at", 1, 10).try_cast("date").isNotNull()  # not 30 February
-    bad = ~F.coalesce(F.col("created_at").rlike(ISO_DATE_TEXT) & real_day, F.lit(False))
-    return requests.where(bad).select("source_file").distinct()
+    return requests.where(~is_iso_date("created_at")).select("source_file").distinct()
 
 
 def valid_exports(requests: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from roomtally.functions import (
     safe_room_name,
     safe_team_name,
     share,
+    share_of_tenths,
     short_campaign,
     state_prefix,
     week_ending,
@@ -129,3 +130,9 @@ def test_percent_rounds_half_even(spark, a, b, pct):
 def test_share_rounds_half_even_on_the_double(spark, a, b, pct):
     df = spark.createDataFrame([(a, b)], "a bigint, b bigint")
     assert df.select(share("a", "b")).first()[0] == pct
+
+
+@pytest.mark.parametrize("a,b,pct", [(17, 2000, 0.8), (1, 400, 0.2), (3, 400, 0.8), (2, 3, 66.7), (3, 0, None)])
+def test_share_of_tenths_rounds_the_product(spark, a, b, pct):
+    df = spark.createDataFrame([(a, b)], "a bigint, b bigint")
+    assert df.select(share_of_tenths("a", "b")).first()[0] == pct
