@@ -26,6 +26,8 @@ from roomtally.llm.tables import read_corpus
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer texts are encoded piece by piece.
 PIECE_CHARS = 1 << 17
+# White space as the split pattern has it, in runs that are too long for its search.
+_LONG_SPACE = re.compile("[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Between two word characters, a single space always starts a new match of the split pattern.
 _SAFE_BOUNDARY = re.compile(r"(?<=\w) (?=\w)")
 
@@ -51,7 +53,15 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    pieces = [encoding.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text)]
+    """The ids of a text of any length and content."""
+    pieces, start = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+        # The run is one match, without its last character if more text follows.
+        end = run.end() - (run.end() < len(text))
+        pieces += [encoding.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text[start : run.start()])]
+        pieces.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        start = end
+    pieces += [encoding.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text[start:])]
     return pieces[0] if len(pieces) == 1 else np.concatenate(pieces)
 
 

@@ -1,22 +1,22 @@
 """Remove lines that repeat across a corpus, word for word or nearly so.
 
 1.  Lines are normalised (lower case, white space folded), and equal ones become one.
-2.  Longer lines get MinHash bands over their pairs of neighbouring words.  A line with a fifth of its
-    words changed still shares at least three of seven such pairs with the old one, and then a band
-    with a chance of 99 in 100; lines with the same words in another order hardly ever meet.
-3.  In each bucket of a band all lines are compared with one of them.  Lines that this leaves
+2.  Each line gets a sketch: the smallest hashes of its pairs of neighbouring words.  Near copies share
+    most of it.  Two hashes that stand side by side in the sketch, or with one between them, name a
+    bucket; lines that merely use the same words hardly ever meet in one.
+3.  In each bucket all lines are compared with one of them.  Lines that this leaves
     unconnected to it are then compared with all others of the bucket, unless other buckets have
     connected them.  A pair counts when the edit similarity of its words is high enough.
 4.  Connected lines are one group, and its first occurrence in the corpus stays.
 
-All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 256 bits for each
+All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 64 bits for each
 line that tell whether the words of each hash value are odd in number: an edit changes two at most.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,21 +25,18 @@ from roomtally.llm.components import connected_components
 from roomtally.llm.tables import checkpointed, read_corpus
 from roomtally.operators.joins import broadcast_if_small
 
-# Shorter lines stay, even when they are equal: "Yes." in two places is no copy.
-MIN_CHARS = 10
-# Shorter lines are only compared for being equal.
-MIN_FUZZY_CHARS = 25
 # Hundredths of a line's words that must be the same.
 EDIT_SIMILARITY = 80
-BANDS, ROWS = 24, 2
+# Lines of fewer words must be equal, as one changed word is more than a fifth of them.
+MIN_FUZZY_WORDS = 5
+# Hashes in a line's sketch.
+SKETCH = 9
 # Lines whose keys are sent to every executor when their texts are fetched.
 BROADCAST_LINES = 1_000_000
 
 # White space other than the plain space and the line feed: of one byte, and of more.
 _SHORT_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
 _LONG_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-# Numbers of 64 bits that hold the parities of a line's words.
-_PARITIES = [f"parity_{i}" for i in range(4)]
 # The first of the characters that stand for words when lines are compared, and how many there are.
 _FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
@@ -55,24 +52,31 @@ def normalised(line: str | Column) -> Column:
 
 
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """A row for each line that is long enough: doc_id, doc_key, place, line_key and its text ``line``."""
+    """A row for each line that isn't blank: doc_id, doc_key, place, line_key and its text ``line``."""
     lines = docs.select("doc_id", "doc_key", F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
     folded = lines.select("doc_id", "doc_key", "place", normalised("raw").alias("line"))
-    return folded.where(F.length("line") >= MIN_CHARS).withColumn("line_key", F.xxhash64("line"))
+    return folded.where("line != ''").withColumn("line_key", F.xxhash64("line"))
 
 
 def line_profiles(lines: DataFrame) -> DataFrame:
-    """``line_key``, ``n_words``, the parities and ``bands`` for rows of distinct lines."""
-    words, edge = F.split("line", " "), F.array(F.lit(""))
-    pairs = lines.select("line_key", F.explode(F.arrays_zip(F.concat(edge, words).alias("left"), F.concat(words, edge).alias("right"))).alias("pair"))
-    hashed = pairs.select("line_key", F.xxhash64("pair.left", "pair.right").alias("pair"), F.xxhash64("pair.right").alias("word"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("word").bitwiseAND(F.lit(63)).cast("int"))
-    held_by = F.shiftright("word", 6).bitwiseAND(F.lit(len(_PARITIES) - 1))
-    parities = [F.bit_xor(F.when(held_by == i, bit).otherwise(F.lit(0).cast("long"))).alias(p) for i, p in enumerate(_PARITIES)]
-    minima = [F.min(F.hash(F.lit(i), F.col("pair"))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    bands = F.array(*(F.hash(F.lit(b), *(f"m{i}" for i in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS)))
-    counted = hashed.groupBy("line_key").agg((F.count("*") - 1).cast("int").alias("n_words"), *parities, *minima)
-    return counted.select("line_key", "n_words", *_PARITIES, bands.alias("bands"))
+    """``line_key``, ``n_words``, the ``parity`` bits and ``buckets`` of the distinct lines of enough words."""
+    split = lines.select("line_key", F.split("line", " ").alias("words")).where(F.size("words") >= MIN_FUZZY_WORDS)
+    edge = F.array(F.lit(""))
+    pairs = F.zip_with(F.concat(edge, "words"), F.concat("words", edge), lambda a, b: F.xxhash64(a, b))
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))
+    hashed = split.select(
+        "line_key",
+        F.size("words").alias("n_words"),
+        F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word))).alias("parity"),
+        F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"),
+    )
+    columns = [F.try_element_at("sketch", F.lit(i + 1)).alias(f"m{i}") for i in range(SKETCH)]
+    flat = hashed.select("line_key", "n_words", "parity", *columns)
+    # Equal lines have equal profiles; numbers, unlike arrays, are combined before the shuffle without a sort.
+    distinct = flat.groupBy("line_key").agg(*(F.min(c).alias(c) for c in flat.columns[1:]))
+    near = [(i, j) for j in range(1, SKETCH) for i in (j - 1, j - 2) if i >= 0]
+    buckets = (F.when(F.col(f"m{j}").isNotNull(), F.xxhash64(f"m{i}", f"m{j}")) for i, j in near)
+    return distinct.select("line_key", "n_words", "parity", F.array_compact(F.array(*buckets)).alias("buckets"))
 
 
 def allowed_edits(a_words: Column, b_words: Column) -> Column:
@@ -84,7 +88,7 @@ def _met_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs ``a_key``, ``b_key`` of unconnected lines in one bucket that may be similar enough."""
     a, b = some.alias("a"), others.alias("b")
     allowed = allowed_edits(F.col("a.n_words"), F.col("b.n_words"))
-    changed = reduce(add, (F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES))
+    changed = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     possible = (F.abs(F.col("a.n_words") - F.col("b.n_words")) <= allowed) & (changed <= 2 * allowed)
     met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & possible)
     keys = F.col("a.line_key"), F.col("b.line_key")
@@ -115,13 +119,11 @@ def similar_pairs(candidates: DataFrame, lines: DataFrame) -> DataFrame:
 
 def line_groups(lines: DataFrame) -> DataFrame:
     """``line_key`` and ``group_key`` for all lines that have a near copy with another text."""
-    lines = lines.where(F.length("line") >= MIN_FUZZY_CHARS)
-    profiles = checkpointed(line_profiles(lines.groupBy("line_key").agg(F.first("line").alias("line"))))
-    banded = profiles.select("line_key", F.posexplode("bands").alias("band", "value"))
-    buckets = banded.select("line_key", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("value")).alias("bucket"))
+    profiles = checkpointed(line_profiles(lines))
+    buckets = profiles.select("line_key", F.explode("buckets").alias("bucket"))
     in_bucket = Window.partitionBy("bucket")
     shared = buckets.select("*", F.min_by("line_key", F.hash("bucket", "line_key")).over(in_bucket).alias("hub"), F.count("*").over(in_bucket).alias("n"))
-    met = checkpointed(shared.where("n > 1").drop("n").join(profiles.drop("bands"), "line_key"))
+    met = checkpointed(shared.where("n > 1").drop("n").join(profiles.drop("buckets"), "line_key"))
 
     alone = met.withColumn("component", F.col("line_key"))
     links = similar_pairs(_met_pairs(alone.where("line_key = hub"), alone), lines)
@@ -138,13 +140,13 @@ def line_groups(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each repeated line left only where it comes first, by document id and place.
 
-    Lines of fewer than ``MIN_CHARS`` characters stay, and so do null and empty texts.  Rows without an id
-    come first.  Equal rows count as one document and are treated alike.  A document that loses all
-    its lines has an empty text.  ``dropped_lines`` tells how many lines went.
+    Blank lines stay, and so do null and empty texts.  Rows without an id come first.  Equal rows count
+    as one document and are treated alike.  A document that loses all its lines has an empty text.
+    ``dropped_lines`` tells how many lines went; it replaces a column of that name.
     """
-    kept = docs.drop("dropped_lines", "doc_key")
-    keyed = kept.withColumn("doc_key", F.xxhash64(id_col, text_col))
-    lines = corpus_lines(keyed.select(F.col(id_col).alias("doc_id"), "doc_key", F.col(text_col).alias("text")))
+    kept = docs.drop("dropped_lines")
+    keyed = kept.withColumn("_row_key", F.xxhash64(id_col, text_col))
+    lines = corpus_lines(keyed.select(F.col(id_col).alias("doc_id"), F.col("_row_key").alias("doc_key"), F.col(text_col).alias("text")))
     groups = line_groups(lines)
     placed = checkpointed(lines.select("line_key", "doc_id", "doc_key", "place"))
     repeated = placed.join(groups, "line_key", "left").withColumn("group_key", F.coalesce("group_key", "line_key"))
@@ -152,12 +154,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = repeated.join(first.where("n > 1").drop("n"), "group_key").where(
         (F.col("doc_key") != F.col("first.doc_key")) | (F.col("place") != F.col("first.place"))
     )
-    dropped = gone.groupBy("doc_key").agg(F.collect_set("place").alias("gone"))
-    lines_left = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("gone", i))
+    dropped = gone.groupBy(F.col("doc_key").alias("_row_key")).agg(F.collect_set("place").alias("_gone"))
+    every = F.split(text_col, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "_gone")
+    lines_left = F.transform(left, lambda place: F.get(every, place))
     return (
-        keyed.join(dropped, "doc_key", "left")
-        .withColumn(text_col, F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(F.array_join(lines_left, "\n")))
-        .withColumn("dropped_lines", F.greatest(F.size("gone"), F.lit(0)))
+        keyed.join(dropped, "_row_key", "left")
+        .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(lines_left, "\n")))
+        .withColumn("dropped_lines", F.greatest(F.size("_gone"), F.lit(0)))
         .select(*kept.columns, "dropped_lines")
     )
 

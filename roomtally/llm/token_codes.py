@@ -28,15 +28,16 @@ from tokenizers import Tokenizer
 
 from roomtally.llm.arrow import small_batches
 from roomtally.llm.tables import read_corpus
+from roomtally.operators.joins import broadcast_if_small
 from roomtally.sources.storage import run_dir
 
 END_ID = 2
 # Bits of a bitmap for each entry of its directory.
 STRETCH = 512
 # Bytes of text in a segment, unless one text is longer.
-SEGMENT_BYTES = 24 << 20
+SEGMENT_BYTES = 4 << 20
 # Words whose ids a Python worker keeps at hand.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 SEGMENT_SCHEMA = "part int, segment int, doc_ids array<bigint>, n_tokens array<bigint>, payload binary"
 
 
@@ -202,7 +203,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     rows = segments.mapInArrow(decode, "part int, segment int, doc_id bigint, ahead_in_segment bigint, tokens binary")
-    return rows.join(F.broadcast(starts.select("part", "segment", (F.col("before") + F.col("ahead")).alias("start"))), ["part", "segment"]).select(
+    places = starts.select("part", "segment", (F.col("before") + F.col("ahead")).alias("start"))
+    return rows.join(broadcast_if_small(places), ["part", "segment"]).select(
         "doc_id", (F.col("start") + F.col("ahead_in_segment")).alias("start"), "tokens"
     )
 

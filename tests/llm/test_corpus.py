@@ -145,6 +145,15 @@ def test_long_texts_encode_as_a_whole():
     assert [i for p in pieces for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("space", ["\n", " ", "\t", "\r\n", "\u3000"])
+def test_long_white_space_encodes_as_a_whole(space):
+    encoding = byte_bpe.load_encoding(RANKS)
+    for text in (space * 12_000, f"a{space * 12_000}b", f"{space * 12_000}!{space * 11_000} x {space * 9}y"):
+        assert byte_bpe.encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
+    longest = f"a{space * 1_000_000}b"
+    assert encoding.decode_bytes(byte_bpe.encode_text(encoding, longest).tolist()).decode() == longest
+
+
 def test_bytes_come_back(odd):
     encoded = byte_bpe.encode_texts(odd.withColumn("ids", F.lit("clash")), RANKS)
     for row in byte_bpe.decode_ids(encoded, RANKS).collect():
@@ -230,10 +239,53 @@ def test_benchmark_passages_are_found_word_for_word(spark):
 def test_repeated_lines_stay_once(spark):
     line, other = prose(21, 40), prose(22, 40)
     close = re.sub(r" \w+$", "", line)
-    rows = [(1, f"{line}\nshort"), (2, f"{other}\n{line.upper()}\nshort"), (3, None), (4, ""), (5, prose(23, 40)), (6, line)]
-    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {1: f"{line}\nshort", 2: f"{other}\nshort", 3: None, 4: "", 5: rows[4][1], 6: ""}
-    assert close != line
+    rows = [(1, f"{line}\nshort\n\nx"), (2, f"{other}\n{line.upper()}\nshort\n\n"), (3, None), (4, ""), (5, prose(23, 40)), (6, line), (7, close)]
+    docs = spark.createDataFrame(rows, DOCS).select("*", F.lit(1).alias("gone"), F.lit(2).alias("doc_key"), F.lit(3).alias("dropped_lines"))
+    left = line_dedup.drop_repeated_lines(docs).collect()
+    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: f"{other}\n\n", 3: None, 4: "", 5: rows[4][1], 6: "", 7: ""}
+    assert {(r.gone, r.doc_key) for r in left} == {(1, 2)} and {r.doc_id: r.dropped_lines for r in left}[2] == 2
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_text_of_many_equal_lines_keeps_one(spark):
+    text = "\n".join(["the very same line"] * 100_000)
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, text)], DOCS)).collect()
+    assert [(r.text, r.dropped_lines) for r in left] == [("the very same line", 99_999)]
+
+
+def words_apart(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_copies_match_brute_force(spark):
+    rng, lines = random.Random(12), []
+    for i in range(60):
+        words = prose(3000 + i, rng.randint(5, 25)).split()
+        for _ in range(3):  # every copy has some words changed, dropped or added
+            copy = list(words)
+            for _ in range(rng.randint(0, len(words) // 3)):
+                at = rng.randrange(len(copy))
+                copy[at : at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
+            lines.append(" ".join(copy))
+    rows = [(i, line) for i, line in enumerate(lines)]
+    alike = {
+        (i, j) for (i, a), (j, b) in itertools.combinations(rows, 2)
+        if 5 * words_apart(a.split(), b.split()) <= max(len(a.split()), len(b.split()))
+    }
+    keyed = spark.createDataFrame(rows, "line_key long, line string")
+    groups = {r.line_key: r.group_key for r in line_dedup.line_groups(keyed).collect()}
+    caught = [groups.get(i, i) == groups.get(j, j) for i, j in alike]
+    assert len(alike) > 50 and np.mean(caught) >= 0.9
+    root = list(range(len(rows)))
+    for _ in rows:
+        for i, j in alike:
+            root[i] = root[j] = min(root[i], root[j])
+    assert all(root[i] == root[group] for i, group in groups.items())  # and nothing else is joined
 
 
 def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
@@ -245,15 +297,14 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
             copy[at] = f"other{i}x{at}"
         rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
     found = {r.doc_id: r.dropped_lines for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    fuzzy = [i for i in range(300) if min(len(rows[2 * i][1]), len(rows[2 * i + 1][1])) >= line_dedup.MIN_FUZZY_CHARS]
-    assert len(fuzzy) > 200 and sum(found[2 * i + 1] for i in fuzzy) >= 0.97 * len(fuzzy)
+    assert sum(found[2 * i + 1] for i in range(300)) >= 0.97 * 300
     assert not any(found[2 * i] for i in range(300))
 
 
 def test_near_copies_are_found_beside_a_line_that_is_none(spark, monkeypatch):
-    # With bands of no rows all lines share each bucket, so only one of them is its smallest.
-    monkeypatch.setattr(line_dedup, "ROWS", 0)
-    monkeypatch.setattr(line_dedup, "BANDS", 1)
+    # All lines share one bucket, so only one of them is its smallest.
+    profiles = line_dedup.line_profiles
+    monkeypatch.setattr(line_dedup, "line_profiles", lambda rows: profiles(rows).withColumn("buckets", F.array(F.lit(1))))
     lines = [prose(i, 30) for i in range(40, 46)]
     rows = list(enumerate(lines + [re.sub(r" \w+$", " changed", line) for line in lines]))
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
@@ -263,7 +314,7 @@ def test_near_copies_are_found_beside_a_line_that_is_none(spark, monkeypatch):
 def test_white_space_makes_no_other_line(spark):
     rows = [(1, "All rights reserved."), (2, "All  rights\treserved.\r\nYes."), (3, "\u00a0All rights reserved. \nYes.")]
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {1: "All rights reserved.", 2: "Yes.", 3: "Yes."}
+    assert found == {1: "All rights reserved.", 2: "Yes.", 3: ""}
 
 
 def test_toxicity_judges_clauses():
