@@ -9,14 +9,14 @@
     connected them.  A pair counts when the edit similarity of its words is high enough.
 4.  Connected lines are one group, and its first occurrence in the corpus stays.
 
-All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 64 bits for each
+All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 128 bits for each
 line that tell whether the words of each hash value are odd in number: an edit changes two at most.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,8 @@ BROADCAST_LINES = 1_000_000
 # White space other than the plain space and the line feed: of one byte, and of more.
 _SHORT_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
 _LONG_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+# Numbers of 64 bits that hold the parities of a line's words.
+_PARITIES = ["parity_0", "parity_1"]
 # The first of the characters that stand for words when lines are compared, and how many there are.
 _FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
@@ -59,24 +61,29 @@ def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def line_profiles(lines: DataFrame) -> DataFrame:
-    """``line_key``, ``n_words``, the ``parity`` bits and ``buckets`` of the distinct lines of enough words."""
+    """``line_key``, ``n_words``, the parity bits and ``buckets`` of the distinct lines of enough words."""
     split = lines.select("line_key", F.split("line", " ").alias("words")).where(F.size("words") >= MIN_FUZZY_WORDS)
     edge = F.array(F.lit(""))
     pairs = F.zip_with(F.concat(edge, "words"), F.concat("words", edge), lambda a, b: F.xxhash64(a, b))
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))
-    hashed = split.select(
+    none = F.lit(0).cast("long")
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    # Each word turns one bit in one of the two numbers.
+    even = lambda bits, word: bits.bitwiseXOR(F.when(word > 0, bit(word)).otherwise(none))
+    odd = lambda bits, word: bits.bitwiseXOR(F.when(word > 0, none).otherwise(bit(word)))
+    hashed = split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).select(
         "line_key",
         F.size("words").alias("n_words"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word))).alias("parity"),
+        F.aggregate("hashes", none, even).alias("parity_0"),
+        F.aggregate("hashes", none, odd).alias("parity_1"),
         F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"),
     )
     columns = [F.try_element_at("sketch", F.lit(i + 1)).alias(f"m{i}") for i in range(SKETCH)]
-    flat = hashed.select("line_key", "n_words", "parity", *columns)
+    flat = hashed.select("line_key", "n_words", *_PARITIES, *columns)
     # Equal lines have equal profiles; numbers, unlike arrays, are combined before the shuffle without a sort.
     distinct = flat.groupBy("line_key").agg(*(F.min(c).alias(c) for c in flat.columns[1:]))
     near = [(i, j) for j in range(1, SKETCH) for i in (j - 1, j - 2) if i >= 0]
     buckets = (F.when(F.col(f"m{j}").isNotNull(), F.xxhash64(f"m{i}", f"m{j}")) for i, j in near)
-    return distinct.select("line_key", "n_words", "parity", F.array_compact(F.array(*buckets)).alias("buckets"))
+    return distinct.select("line_key", "n_words", *_PARITIES, F.array_compact(F.array(*buckets)).alias("buckets"))
 
 
 def allowed_edits(a_words: Column, b_words: Column) -> Column:
@@ -88,7 +95,7 @@ def _met_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs ``a_key``, ``b_key`` of unconnected lines in one bucket that may be similar enough."""
     a, b = some.alias("a"), others.alias("b")
     allowed = allowed_edits(F.col("a.n_words"), F.col("b.n_words"))
-    changed = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    changed = reduce(add, (F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES))
     possible = (F.abs(F.col("a.n_words") - F.col("b.n_words")) <= allowed) & (changed <= 2 * allowed)
     met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & possible)
     keys = F.col("a.line_key"), F.col("b.line_key")

@@ -35,8 +35,8 @@ END_ID = 2
 # Bits of a bitmap for each entry of its directory.
 STRETCH = 512
 # Bytes of text in a segment, unless one text is longer.
-SEGMENT_BYTES = 4 << 20
-# Words whose ids a Python worker keeps at hand.
+SEGMENT_BYTES = 12 << 20
+# Words whose ids a Python worker keeps at hand, and as many older ones.
 CACHED_WORDS = 200_000
 SEGMENT_SCHEMA = "part int, segment int, doc_ids array<bigint>, n_tokens array<bigint>, payload binary"
 
@@ -104,15 +104,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def word_ids(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each of the distinct ``words``."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = tuple(code.ids)
-        return [self.known[word] for word in words]
+        if len(self.known) > CACHED_WORDS:  # words in use come back from the older ones
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        found = [known.get(word) or older.get(word) for word in words]
+        new = [i for i, code in enumerate(found) if code is None]
+        for i, code in zip(new, self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)):
+            found[i] = tuple(code.ids)
+        known.update(zip(words, found))
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of ids of each text."""
