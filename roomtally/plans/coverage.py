@@ -52,9 +52,10 @@ def all_coverage_rows(spark: SparkSession, data_dir: str, config: ReportConfig =
 
 def organizer_lists(users: DataFrame) -> DataFrame:
     """Per room, the distinct e-mails and non-null names of its organizers (any activity),
-    each sorted ascending independently."""
+    each sorted ascending independently.  Organizers without an organization belong to no room."""
     return (
         organizers(users, active_only=False)
+        .where(F.col("room").isNotNull())
         .groupBy("room")
         .agg(
             F.array_sort(F.collect_set("email")).alias("organizer_emails"),
@@ -202,7 +203,7 @@ ORGANIZER_CONTACTS_SQL = """
 SELECT translate(organization, '/'',', '---') AS room,
        array_to_string(list_sort(list_distinct(list(email))), ', ') AS emails,
        array_to_string(list_sort(list_distinct(list(name) FILTER (WHERE name IS NOT NULL))), ', ') AS names
-FROM users WHERE role = 'organizer' GROUP BY 1"""
+FROM users WHERE role = 'organizer' AND organization IS NOT NULL GROUP BY 1"""
 
 COVERAGE_GAP_REPORT_SQL = with_current(
     _COVERAGE_CTES

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from roomtally.plans import exports, inventory, outputs, periods, request_views, roster, writers
+from roomtally.plans import coverage, exports, inventory, outputs, periods, request_views, roster, writers
 from roomtally.sources.tables import TABLE_SCHEMAS
 from tables import WORKED_REQUESTS, request_rows, write_folder
 
@@ -43,6 +43,13 @@ def test_roster_needs_its_required_columns_only(spark, tmp_path):
         roster.roster_load(spark, bad)
 
 
+def test_organizers_without_a_room_are_in_no_contact_list(spark, tmp_path):
+    # Made-up organizers.
+    rows = [(i, "Olu", f"{i}@example.org", "organizer", True, room, dt.datetime(2026, 1, 1)) for i, room in enumerate(["Bay", None])]
+    folder = write_folder(spark, str(tmp_path / "in"), users=rows)
+    assert [tuple(r) for r in coverage.organizer_contacts(spark, folder).collect()] == [("Bay", "0@example.org", "Olu")]
+
+
 def test_rooms_called_all_or_nothing_keep_their_rows(spark, tmp_path):
     # Made-up rooms: one has the name of the total row, one has none.
     lines = [("2026-06-08", "Ann", n, room, "", *VA) for n, room in ((5, "All"), (7, "Bay"), (9, ""))]
