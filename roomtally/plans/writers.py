@@ -1,4 +1,5 @@
-"""What writers do: how many are active in each room, and who on the roster never requested or stopped.
+"""What writers do: how many are active in each room, how many new ones stay, and who on the roster never
+requested or stopped.
 
 Requests and roster entries belong together by lower-cased e-mail.  Requests are aggregated
 to one row per e-mail first, so a busy writer is a single row when the two meet.
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.config import DEFAULT_CONFIG, ReportConfig
-from roomtally.functions import parse_day, safe_room_name
+from roomtally.functions import month_of, parse_day, safe_room_name
 from roomtally.plans.outputs import publish_partitioned
 from roomtally.plans.sql import CURRENT_REQUESTS_CTE, with_ctes
 from roomtally.sources.current_table import load_current_requests
@@ -103,3 +104,54 @@ FROM users u LEFT JOIN current_requests r ON lower(r.writer_email) = lower(u.ema
 WHERE u.role = 'writer' AND u.is_active
 GROUP BY u.user_id, u.organization, u.name, u.email, u.created_at""",
 )
+
+
+def room_writer_retention(current: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per room, month in which writers first requested there, and each month since: how many came back.
+
+    A writer's months are gathered into one row first; a writer has no more of them than the calendar.
+    Months without any return stay, up to the latest month of all requests.
+    """
+    first_day = F.trunc(parse_day("created_at"), "month").alias("month")
+    rows = current.where(~F.col("org_name").isin(list(config.silo_rooms)) & (F.col("writer_email") != "")).select(
+        safe_room_name("org_name").alias("room"), F.lower("writer_email").alias("email"), first_day
+    )
+    latest = rows.select(F.max("month")).scalar()
+    writers = rows.groupBy("room", "email").agg(F.collect_set("month").alias("months"))
+    seen = writers.select("room", F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    active = seen.groupBy("room", "first", "month").agg(F.count("*").alias("active"))
+    # One row per room and first month, with the later months' counts at hand.
+    cohorts = active.groupBy("room", "first").agg(
+        F.max(F.when(F.col("month") == F.col("first"), F.col("active"))).alias("writers"),
+        F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("active"),
+    )
+    months = F.sequence(F.col("first"), latest, F.expr("interval 1 month"))
+    return cohorts.select("*", F.posexplode(months).alias("months_since", "month")).select(
+        "room",
+        month_of("first").alias("first_month"),
+        month_of("month").alias("month"),
+        "months_since",
+        "writers",
+        F.coalesce(F.try_element_at("active", F.col("month")), F.lit(0)).cast("bigint").alias("active"),
+    )
+
+
+def writer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new writers stay: those of each room and first month, and how many requested again later."""
+    return room_writer_retention(load_current_requests(spark, data_dir, ["request_id", "created_at", "writer_email", "org_name"]))
+
+
+WRITER_RETENTION_SQL = with_ctes(
+    CURRENT_REQUESTS_CTE,
+    body="""
+, r AS (SELECT DISTINCT translate(org_name, '/'',', '---') AS room, lower(writer_email) AS email,
+               date_trunc('month', CAST(substr(created_at, 1, 10) AS DATE)) AS month
+        FROM current_requests WHERE org_name NOT IN ('HQ Test Silo', 'HQ Training Silo', 'HQ Sample Silo') AND writer_email <> '')
+, f AS (SELECT room, email, min(month) AS first FROM r GROUP BY 1, 2)
+, c AS (SELECT room, first, count(*) AS writers FROM f GROUP BY 1, 2)
+, m AS (SELECT unnest(generate_series((SELECT min(month) FROM r), (SELECT max(month) FROM r), INTERVAL 1 MONTH)) AS month)
+, a AS (SELECT room, first, month, count(*) AS active FROM r JOIN f USING (room, email) GROUP BY 1, 2, 3)
+SELECT room, strftime(first, '%Y-%m') AS first_month, strftime(m.month, '%Y-%m') AS month,
+       CAST(date_diff('month', first, m.month) AS INTEGER) AS months_since, writers, coalesce(active, 0) AS active
+FROM c JOIN m ON m.month >= first LEFT JOIN a USING (room, first, month)""",
+)

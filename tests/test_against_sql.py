@@ -16,6 +16,7 @@ from roomtally.plans import (
     inventory,
     outputs,
     periods,
+    reconciliation,
     request_views,
     roster,
     routing,
@@ -97,6 +98,8 @@ CASES = [
     (exports.export_change_audit, exports.EXPORT_CHANGE_AUDIT_SQL),
     (writers.writer_activity, writers.WRITER_ACTIVITY_SQL),
     (writers.writer_follow_up, writers.WRITER_FOLLOW_UP_SQL),
+    (writers.writer_retention, writers.WRITER_RETENTION_SQL),
+    (reconciliation.inventory_reconciliation, reconciliation.INVENTORY_RECONCILIATION_SQL),
     (delivery_audit.report_delivery_audit, delivery_audit.REPORT_DELIVERY_AUDIT_SQL),
     (supply.campaign_supply_outlook, supply.CAMPAIGN_SUPPLY_OUTLOOK_SQL),
 ]
