@@ -1,11 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Five transducers read a clause word by word and are composed into one: insults and threats give
-their weight, a target (a person spoken to or about) in the clause raises it, a negation before it
-turns it down, and so does reported speech, as a quoted insult is not the writer's.  What counts is
-a clause that matches as a whole, not a word by itself.
+A lexicon turns the words of a clause into symbols.  Five transducers read these one after another and are
+composed into one: insults and threats become attacks, a negation before an attack turns it down, and so
+does reported speech, as a quoted insult is not the writer's.  A target (a person spoken to or about)
+anywhere in the clause raises it.  What counts is a clause that matches as a whole, not a word by itself.
 
-The insult transducer's arcs are word stems.  Besides the given ones it learns stems from labelled
+The lexicon's insults are word stems.  Besides the given ones it learns stems from labelled
 texts, so that inflected insults of any language are found.  A logistic curve over the clause weights
 turns them into a score from 0 to 1.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
@@ -26,12 +26,15 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from roomtally.llm.arrow import small_batches
 from roomtally.llm.tables import checkpointed, read_corpus
+from roomtally.llm.transducers import Transducer, compose
 
 INSULTS = ("clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 THREATS = ("kill", "hurt you", "destroy you", "beat you", "burn you", "hunt you", "shoot")
 TARGETS = frozenset("you your you're he she they them these those people everyone".split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't doesn't cannot nobody".split())
 REPORTS = frozenset("said says wrote writes called reported quoted claimed alleged".split())
+# The symbols that single words are read as.
+ROLES = {word: role for role, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for word in words}
 
 # Labelled texts that the grammar is fitted on at most; those with the smallest hashed ids are taken.
 SAMPLE_TEXTS = 20_000
@@ -46,7 +49,7 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 @dataclass(frozen=True)
 class Grammar:
-    """Arc weights of the transducers, and the curve from a text's clause weights to its score."""
+    """Word weights, factors of the transducers, and the curve from a text's clause weights to its score."""
 
     insults: tuple[tuple[str, float], ...] = tuple((w, 4.0) for w in INSULTS)
     threats: tuple[tuple[str, float], ...] = tuple((w, 3.0) for w in THREATS)
@@ -59,37 +62,51 @@ class Grammar:
         """Scores for rows of (strongest clause, sum of all clauses as a logarithm)."""
         return 1 / (1 + np.exp(-np.clip(self.curve[0] + weights @ np.array(self.curve[1:]), -30, 30)))
 
+    def transducers(self) -> tuple[Transducer, ...]:
+        """Insults, threats, negation, reported speech and targets, each reading what the one before it writes."""
+        return (
+            Transducer({(0, "insult"): (0, "attack", 1.0)}),
+            Transducer({(0, "threat"): (0, "attack", 1.0)}),
+            Transducer({(0, "negation"): (1, "negation", 1.0), (1, "attack"): (1, "denied", self.negated_factor)}, (1.0, 1.0)),
+            Transducer({(0, "report"): (1, "report", 1.0), (1, "attack"): (1, "quoted", self.reported_factor)}, (1.0, 1.0)),
+            Transducer({(0, "target"): (1, "target", 1.0)}, (1.0, self.target_factor)),
+        )
+
+
+@lru_cache(maxsize=4)
+def composed(grammar: Grammar) -> Transducer:
+    """All transducers of the grammar as one."""
+    return reduce(compose, grammar.transducers())
+
 
 @lru_cache(maxsize=4)
-def _arcs(grammar: Grammar) -> ahocorasick.Automaton:
+def _lexicon(grammar: Grammar) -> ahocorasick.Automaton:
     """Finds the stems that may start an insult or threat, in one pass over a text."""
     automaton = ahocorasick.Automaton()
-    for stem, weight in (*grammar.threats, *grammar.insults):
-        automaton.add_word(stem, (len(stem), weight))
+    for symbol, stems in (("threat", grammar.threats), ("insult", grammar.insults)):
+        for stem, weight in stems:
+            automaton.add_word(stem, (len(stem), weight, symbol))
     automaton.make_automaton()
     return automaton
 
 
-def clause_weight(grammar: Grammar, clause: str, hits: dict[int, float]) -> float:
-    """Run the composed transducer over a lower-case clause; ``hits`` has the arc weight by place."""
-    factor, total, target = 1.0, 0.0, False
+def clause_symbols(clause: str, hits: dict[int, tuple[float, str]]) -> Iterator[tuple[str, float]]:
+    """The symbols of a lower-case clause with their weights; ``hits`` has the insults and threats by place."""
     for match in _WORD.finditer(clause):
-        word = match.group()
-        if word in NEGATIONS:
-            factor = min(factor, grammar.negated_factor)
-        elif word in REPORTS:
-            factor = min(factor, grammar.reported_factor)
-        target = target or word in TARGETS
-        total += factor * hits.get(match.start(), 0.0)
-    return total * (grammar.target_factor if target else 1.0)
+        role = ROLES.get(match.group())
+        if role:
+            yield role, 0.0
+        if match.start() in hits:
+            weight, symbol = hits[match.start()]
+            yield symbol, weight
 
 
 def text_weights(grammar: Grammar, text: str) -> tuple[float, float]:
     """The strongest clause of a text, and log(1 + sum) over all its clauses."""
     text = text.lower()
-    clauses: dict[tuple[int, int], dict[int, float]] = {}
+    clauses: dict[tuple[int, int], dict[int, tuple[float, str]]] = {}
     span = (0, 0)
-    for last, (length, weight) in _arcs(grammar).iter(text):
+    for last, (length, weight, symbol) in _lexicon(grammar).iter(text):
         start = last - length + 1
         if start and text[start - 1].isalpha():
             continue
@@ -98,14 +115,18 @@ def text_weights(grammar: Grammar, text: str) -> tuple[float, float]:
             right = _CLAUSE_END.search(text, last + 1)
             span = (max(left, span[1]), right.start() if right else len(text))
         hits = clauses.setdefault(span, {})
-        hits[start - span[0]] = max(weight, hits.get(start - span[0], 0.0))
-    weights = [clause_weight(grammar, text[a:b], hits) for (a, b), hits in clauses.items()]
+        hits[start - span[0]] = max((weight, symbol), hits.get(start - span[0], (0.0, "")))
+    weights = [composed(grammar).weigh(clause_symbols(text[a:b], hits)) for (a, b), hits in clauses.items()]
     return (max(weights), float(np.log1p(sum(weights)))) if weights else (0.0, 0.0)
 
 
-def with_clause_weights(docs: DataFrame, grammar: Grammar, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``strongest_clause`` and ``all_clauses``; a null or empty text has 0 in both."""
-    names = ("strongest_clause", "all_clauses")
+def with_clause_weights(
+    docs: DataFrame, grammar: Grammar, text_col: str = "text", names: tuple[str, str] = ("strongest_clause", "all_clauses")
+) -> DataFrame:
+    """``docs`` with the weights of the strongest clause and of all clauses, in columns called ``names``.
+
+    A null or empty text has 0 in both.
+    """
     kept = docs.drop(*names)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +139,7 @@ def with_clause_weights(docs: DataFrame, grammar: Grammar, text_col: str = "text
 
 
 def _long_word():
-    """The long word with the smallest hash: the same one in a text and most of its near copies."""
+    """The long word with the smallest hash: the same one in a text and most of its near copies, seldom in others."""
     long_words = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 8)
     return F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text"))
 
@@ -128,14 +149,14 @@ def _learned_stems(labelled: DataFrame) -> list[tuple[str, float]]:
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     by_length = F.transform(words, lambda w: F.array(*(F.substring(w, 1, n) for n in STEM_LENGTHS)))
     stems = F.array_distinct(F.flatten(by_length))
-    sizes = dict(labelled.groupBy("toxic").count().collect())
+    sizes = dict(labelled.groupBy("toxic").agg(F.sum("share")).collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
     counted = (
-        labelled.select("toxic", F.explode(stems).alias("stem"))
+        labelled.select("toxic", "share", F.explode(stems).alias("stem"))
         .where(F.length("stem") >= STEM_LENGTHS[0])
         .groupBy("stem")
-        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .agg(F.sum(F.col("toxic") * F.col("share")).alias("bad"), F.sum((1 - F.col("toxic")) * F.col("share")).alias("good"))
         .where(F.col("bad") >= max(3.0, STEM_SHARE * toxic))  # so there are few, whatever the texts
         .select("stem", odds.alias("odds"))
         .where(F.col("odds") >= STEM_LOG_ODDS)
@@ -147,13 +168,13 @@ def _learned_stems(labelled: DataFrame) -> list[tuple[str, float]]:
     return sorted(kept.items())
 
 
-def _fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method with a little shrinkage."""
+def _fit_curve(weights: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression by Newton's method with a little shrinkage; each row counts by its ``share``."""
     x = np.column_stack([np.ones(len(weights)), weights])
     b = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(b)), x.T @ (toxic - p) - 0.5 * b)
+        step = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(b)), x.T @ (share * (toxic - p)) - 0.5 * b)
         b += np.clip(step, -5, 5)
     return tuple(b.tolist())
 
@@ -161,7 +182,8 @@ def _fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 def fit_grammar(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Grammar:
     """Fit a grammar on at most ``sample`` labelled documents (``labels``: doc_id, toxic 0/1).
 
-    Rows with a null label or id are left out.  With no toxic or no clean text among the labelled
+    A text and its copies count as one between them, so that no single text teaches its own words.  Rows
+    with a null label or id are left out.  With no toxic or no clean text among the labelled
     ones, the given stems and curve are used.
     """
     chosen = (
@@ -175,25 +197,28 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS)
     labelled = checkpointed(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
+        .dropDuplicates(["doc_id", "toxic"])
         .select("toxic", "text", _long_word().alias("long_word"))
-        .dropDuplicates(["toxic", "long_word"])  # a text and its copies count once
-        .limit(sample)
     )
+    copies = labelled.groupBy("toxic", "long_word").agg((1 / F.count("*")).alias("share"))
+    labelled = labelled.join(F.broadcast(copies), ["toxic", "long_word"])
     if labelled.select("toxic").distinct().count() < 2:
         return Grammar()
     stems = [x for x in _learned_stems(labelled) if not any(x[0].startswith(w) for w in INSULTS)]
     grammar = Grammar(insults=(*Grammar().insults, *stems))
-    rows = with_clause_weights(labelled, grammar).select("strongest_clause", "all_clauses", "toxic").toPandas().to_numpy(float)
-    return Grammar(insults=grammar.insults, curve=_fit_curve(rows[:, :2], rows[:, 2]))
+    rows = with_clause_weights(labelled, grammar).select("strongest_clause", "all_clauses", "toxic", "share").toPandas().to_numpy(float)
+    return Grammar(insults=grammar.insults, curve=_fit_curve(rows[:, :2], rows[:, 2], rows[:, 3]))
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1 (higher: likelier toxic) from the whole of each text."""
     constant, *factors = grammar.curve
-    place = F.lit(constant) + sum(F.col(c) * f for c, f in zip(("strongest_clause", "all_clauses"), factors))
     kept = docs.drop(score_col)
+    longest = max(kept.columns, key=len)
+    names = (f"{longest}_strongest", f"{longest}_all")  # longer than any column that is there
+    place = F.lit(constant) + sum(F.col(f"`{c}`") * f for c, f in zip(names, factors))
     return (
-        with_clause_weights(kept, grammar, text_col)
+        with_clause_weights(kept, grammar, text_col, names)
         .withColumn(score_col, 1 / (1 + F.exp(-place)))
         .select(*kept.columns, score_col)
     )

@@ -324,6 +324,29 @@ def test_toxicity_judges_clauses():
     assert strongest("A quiet day.") == strongest("") == strongest("grandidiot") == 0
 
 
+def test_composed_transducer_equals_one_after_another():
+    grammar = toxicity.Grammar(target_factor=1.7, negated_factor=0.3, reported_factor=0.6)
+    chance = random.Random(5)
+    for _ in range(300):
+        symbols = [(chance.choice(["insult", "threat", "target", "negation", "report"]), chance.random()) for _ in range(chance.randrange(9))]
+        read, weights, end = [s for s, _ in symbols], [w for _, w in symbols], 1.0
+        for machine in grammar.transducers():
+            state = 0
+            for i, symbol in enumerate(read):
+                state, read[i], factor = machine.step(state, symbol)
+                weights[i] *= factor
+            end *= machine.ends[state]
+        assert toxicity.composed(grammar).weigh(symbols) == pytest.approx(sum(weights) * end)
+
+
+def test_toxicity_of_odd_rows(odd):
+    docs = odd.withColumn("strongest_clause", F.lit("mine")).withColumn("all_clauses", F.lit(7))
+    scored = toxicity.score_toxicity(docs, toxicity.Grammar())
+    assert scored.columns == [*docs.columns, "score"]
+    assert scored.where("strongest_clause = 'mine' and all_clauses = 7 and score between 0 and 1").count() == odd.count()
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.Grammar()).count() == 0
+
+
 def test_toxicity_learns_inflected_insults(spark):
     rows = [(i, prose(i, 40) + (" zubrokkel" + "aeiou"[i % 5] if i % 4 == 0 else "")) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
