@@ -119,11 +119,12 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     words and are clean.  Equal rows get equal results, and so does each row of a repeated id by its
     own text.
     """
-    kept = docs.drop("n_words", "n_hit", "found_items", "contaminated", "doc_key")
-    keyed = kept.withColumn("doc_key", F.xxhash64(id_col, text_col))
+    kept = docs.drop("n_words", "n_hit", "found_items", "contaminated")
+    key = f"{max(kept.columns, key=len)}_key"  # longer than any column that is there
+    keyed = kept.withColumn(key, F.xxhash64(id_col, text_col))
     windows = checkpointed(item_windows(items))
     terms = checkpointed(search_terms(docs, windows, text_col))
-    once = keyed.select("doc_key", text_col)
+    once = keyed.select(F.col(f"`{key}`").alias("doc_key"), text_col)
     index = checkpointed(positional_index(once, terms, text_col))
     lengths = index.groupBy("doc_key").agg(F.max("n_words").alias("n_words"))
     postings = index.where("term is not null").select("term", "doc_key", "position").distinct()
@@ -142,12 +143,12 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     )
     none = F.array().cast("array<string>")
     return (
-        keyed.join(lengths.join(hits.join(found, "doc_key"), "doc_key", "left"), "doc_key", "left")
+        keyed.join(lengths.join(hits.join(found, "doc_key"), "doc_key", "left").withColumnRenamed("doc_key", key), key, "left")
         .withColumn("n_words", F.coalesce("n_words", F.lit(0)))
         .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)))
         .withColumn("found_items", F.coalesce("found_items", none))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (CONTAMINATED_ONE_IN * F.col("n_hit") >= F.col("n_words")))
-        .drop("doc_key")
+        .drop(key)
     )
 
 
