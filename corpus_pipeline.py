@@ -18,20 +18,30 @@ from roomtally.llm.tables import read_corpus
 from roomtally.sources.storage import run_dir, write_and_read
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``others``, so that no stage meets a name of its own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*(others or [F.lit(0)])).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select(*(c if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the grammar, fitted on the labelled ones, scores below the threshold."""
     grammar = toxicity.fit_grammar(docs, toxicity.training_labels(read_corpus(spark, data_dir, "labels")))
-    scored = toxicity.score_toxicity(docs, grammar, score_col="toxicity_score")
-    return scored.where(F.col("toxicity_score") < toxicity.THRESHOLD).select(*docs.columns)
+    return _unpacked(toxicity.score_toxicity(_packed(docs), grammar).where(F.col("score") < toxicity.THRESHOLD), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each repeated line only where it comes first; documents left with nothing else go."""
-    cleaned = line_dedup.drop_repeated_lines(docs).where("dropped_lines = 0 or trim(text) != ''")
+    cleaned = line_dedup.drop_repeated_lines(_packed(docs)).where("dropped_lines = 0 or trim(text) != ''")
     if "n_chars" in docs.columns:
-        counted = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        cleaned = cleaned.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        counted = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+        cleaned = cleaned.withColumn("others", F.col("others").withField("n_chars", counted.cast(docs.schema["n_chars"].dataType)))
+    return _unpacked(cleaned, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
-    checked = decontamination.contamination(docs, read_corpus(spark, data_dir, "benchmark"))
-    return checked.where(~F.col("contaminated")).select(*docs.columns)
+    checked = decontamination.contamination(_packed(docs), read_corpus(spark, data_dir, "benchmark"))
+    return _unpacked(checked.where(~F.col("contaminated")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
