@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roomtally.llm.components import connected_components
 from roomtally.llm.tables import checkpointed, read_corpus
 from roomtally.operators.joins import broadcast_if_small
+from roomtally.sources.storage import run_dir, write_and_read
 
 # Hundredths of a line's words that must be the same.
 EDIT_SIMILARITY = 80
@@ -55,35 +56,53 @@ def normalised(line: str | Column) -> Column:
 
 def corpus_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """A row for each line that isn't blank: doc_id, doc_key, place, line_key and its text ``line``."""
-    lines = docs.select("doc_id", "doc_key", F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
-    folded = lines.select("doc_id", "doc_key", "place", normalised("raw").alias("line"))
-    return folded.where("line != ''").withColumn("line_key", F.xxhash64("line"))
+    # Normalised inside the explode, as a filter on the result would otherwise do it a second time.
+    every = F.transform(F.split(text_col, "\n"), normalised)
+    lines = docs.select("doc_id", "doc_key", F.posexplode(every).alias("place", "line"))
+    return lines.where("line != ''").withColumn("line_key", F.xxhash64("line"))
 
 
-def line_profiles(lines: DataFrame) -> DataFrame:
-    """``line_key``, ``n_words``, the parity bits and ``buckets`` of the distinct lines of enough words."""
-    split = lines.select("line_key", F.split("line", " ").alias("words")).where(F.size("words") >= MIN_FUZZY_WORDS)
-    edge = F.array(F.lit(""))
-    pairs = F.zip_with(F.concat(edge, "words"), F.concat("words", edge), lambda a, b: F.xxhash64(a, b))
+def with_sketches(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``n_words`` and ``sketch`` instead of the text ``line``."""
+    hashed = lines.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.hash(word))).drop("line")
+    edge = F.array(F.lit(0))
+    pairs = F.zip_with(F.concat(edge, "hashes"), F.concat("hashes", edge), lambda a, b: F.hash(a, b))
+    sketch = F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+    return hashed.withColumns({"n_words": F.size("hashes"), "sketch": sketch}).drop("hashes")
+
+
+def line_buckets(sketched: DataFrame) -> DataFrame:
+    """``line_key`` and ``buckets`` of the distinct lines of enough words."""
+    columns = [F.try_element_at("sketch", F.lit(i + 1)).alias(f"m{i}") for i in range(SKETCH)]
+    flat = sketched.where(F.col("n_words") >= MIN_FUZZY_WORDS).select("line_key", *columns)
+    # Equal lines have equal sketches; numbers, unlike arrays, are combined before the shuffle without a sort.
+    distinct = flat.groupBy("line_key").agg(*(F.min(c).alias(c) for c in flat.columns[1:]))
+    near = [(i, j) for j in range(1, SKETCH) for i in (j - 1, j - 2) if i >= 0]
+    buckets = (F.when(F.col(f"m{j}").isNotNull(), F.xxhash64(f"m{i}", f"m{j}")) for i, j in near)
+    return distinct.select("line_key", F.array_compact(F.array(*buckets)).alias("buckets"))
+
+
+def comparable_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line_key``, ``n_words``, the parity bits and ``words`` of the lines whose keys are ``wanted``.
+
+    ``words`` has one character for each word of the line, so that edit distances count words.
+    Different words have the same character once in ``_CHARACTERS`` times.
+    """
+    texts = lines.select("line_key", "line").join(broadcast_if_small(wanted, BROADCAST_LINES), "line_key").dropDuplicates(["line_key"])
+    hashed = texts.select("line_key", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("hashes"))
     none = F.lit(0).cast("long")
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
     # Each word turns one bit in one of the two numbers.
     even = lambda bits, word: bits.bitwiseXOR(F.when(word > 0, bit(word)).otherwise(none))
     odd = lambda bits, word: bits.bitwiseXOR(F.when(word > 0, none).otherwise(bit(word)))
-    hashed = split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).select(
+    code = F.transform("hashes", lambda word: F.hex(F.pmod(word, F.lit(_CHARACTERS)) + _FIRST_CHARACTER))
+    return hashed.select(
         "line_key",
-        F.size("words").alias("n_words"),
+        F.size("hashes").alias("n_words"),
         F.aggregate("hashes", none, even).alias("parity_0"),
         F.aggregate("hashes", none, odd).alias("parity_1"),
-        F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"),
+        F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE").alias("words"),
     )
-    columns = [F.try_element_at("sketch", F.lit(i + 1)).alias(f"m{i}") for i in range(SKETCH)]
-    flat = hashed.select("line_key", "n_words", *_PARITIES, *columns)
-    # Equal lines have equal profiles; numbers, unlike arrays, are combined before the shuffle without a sort.
-    distinct = flat.groupBy("line_key").agg(*(F.min(c).alias(c) for c in flat.columns[1:]))
-    near = [(i, j) for j in range(1, SKETCH) for i in (j - 1, j - 2) if i >= 0]
-    buckets = (F.when(F.col(f"m{j}").isNotNull(), F.xxhash64(f"m{i}", f"m{j}")) for i, j in near)
-    return distinct.select("line_key", "n_words", *_PARITIES, F.array_compact(F.array(*buckets)).alias("buckets"))
 
 
 def allowed_edits(a_words: Column, b_words: Column) -> Column:
@@ -102,45 +121,37 @@ def _met_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
     return met.select(F.least(*keys).alias("a_key"), F.greatest(*keys).alias("b_key")).distinct()
 
 
-def words_as_characters(line: str | Column) -> Column:
-    """A text with one character for each word of ``line``, so that its edit distance counts words.
-
-    Different words have the same character once in ``_CHARACTERS`` times.
-    """
-    code = F.transform(F.split(line, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(_CHARACTERS)) + _FIRST_CHARACTER))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
-
-
-def similar_pairs(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+def similar_pairs(candidates: DataFrame, comparable: DataFrame) -> DataFrame:
     """The pairs among ``candidates`` whose lines have few enough edits between them."""
-    candidates = checkpointed(candidates)
-    wanted = candidates.select(F.explode(F.array("a_key", "b_key")).alias("line_key")).distinct()
-    texts = lines.select("line_key", "line").join(broadcast_if_small(wanted, BROADCAST_LINES), "line_key")
-    texts = checkpointed(texts.dropDuplicates(["line_key"]).select("line_key", words_as_characters("line").alias("words")))
-    both = candidates.join(texts.toDF("a_key", "a_words"), "a_key").join(texts.toDF("b_key", "b_words"), "b_key")
+    words = comparable.select("line_key", "words")
+    both = candidates.join(words.toDF("a_key", "a_words"), "a_key").join(words.toDF("b_key", "b_words"), "b_key")
     allowed = allowed_edits(F.length("a_words"), F.length("b_words"))
     # With a limit, only the middle of the edit table is filled, and pairs beyond the limit give -1.
     alike = F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), allowed) >= 0
     return checkpointed(both.where(alike).select("a_key", "b_key"))
 
 
-def line_groups(lines: DataFrame) -> DataFrame:
-    """``line_key`` and ``group_key`` for all lines that have a near copy with another text."""
-    profiles = checkpointed(line_profiles(lines))
-    buckets = profiles.select("line_key", F.explode("buckets").alias("bucket"))
+def line_groups(lines: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``line_key`` and ``group_key`` for all lines that have a near copy with another text.
+
+    ``sketched`` is what ``with_sketches`` makes of ``lines``; it is read once, and so are the texts.
+    """
+    buckets = line_buckets(sketched).select("line_key", F.explode("buckets").alias("bucket"))
     in_bucket = Window.partitionBy("bucket")
-    shared = buckets.select("*", F.min_by("line_key", F.hash("bucket", "line_key")).over(in_bucket).alias("hub"), F.count("*").over(in_bucket).alias("n"))
-    met = checkpointed(shared.where("n > 1").drop("n").join(profiles.drop("buckets"), "line_key"))
+    hub = F.min_by("line_key", F.hash("bucket", "line_key")).over(in_bucket).alias("hub")
+    shared = checkpointed(buckets.select("*", hub, F.count("*").over(in_bucket).alias("n")).where("n > 1").drop("n"))
+    comparable = checkpointed(comparable_lines(lines, shared.select("line_key").distinct()))
+    met = checkpointed(shared.join(comparable.drop("words"), "line_key"))
 
     alone = met.withColumn("component", F.col("line_key"))
-    links = similar_pairs(_met_pairs(alone.where("line_key = hub"), alone), lines)
+    links = similar_pairs(_met_pairs(alone.where("line_key = hub"), alone), comparable)
 
     components = connected_components(links, "a_key", "b_key", "line_key", "component")
     connected = met.join(components, "line_key", "left").withColumn("component", F.coalesce("component", "line_key"))
     hubs = connected.where("line_key = hub").select("bucket", F.col("component").alias("hub_component"))
     others = checkpointed(connected.where("line_key != hub").join(hubs, "bucket"))
     apart = others.where("component != hub_component")
-    links = links.union(similar_pairs(_met_pairs(apart, others), lines))
+    links = links.union(similar_pairs(_met_pairs(apart, others), comparable))
     return connected_components(links, "a_key", "b_key", "line_key", "group_key")
 
 
@@ -154,8 +165,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = docs.drop("dropped_lines")
     keyed = kept.withColumn("_row_key", F.xxhash64(id_col, text_col))
     lines = corpus_lines(keyed.select(F.col(id_col).alias("doc_id"), F.col("_row_key").alias("doc_key"), F.col(text_col).alias("text")))
-    groups = line_groups(lines)
-    placed = checkpointed(lines.select("line_key", "doc_id", "doc_key", "place"))
+    sketched = write_and_read(with_sketches(lines), run_dir(docs.sparkSession, "line-sketches"))  # smaller than a checkpoint
+    groups = line_groups(lines, sketched)
+    placed = sketched.select("line_key", "doc_id", "doc_key", "place")
     repeated = placed.join(groups, "line_key", "left").withColumn("group_key", F.coalesce("group_key", "line_key"))
     first = repeated.groupBy("group_key").agg(F.min(F.struct("doc_id", "doc_key", "place")).alias("first"), F.count("*").alias("n"))
     gone = repeated.join(first.where("n > 1").drop("n"), "group_key").where(

@@ -278,7 +278,7 @@ def test_near_copies_match_brute_force(spark):
         if 5 * words_apart(a.split(), b.split()) <= max(len(a.split()), len(b.split()))
     }
     keyed = spark.createDataFrame(rows, "line_key long, line string")
-    groups = {r.line_key: r.group_key for r in line_dedup.line_groups(keyed).collect()}
+    groups = {r.line_key: r.group_key for r in line_dedup.line_groups(keyed, line_dedup.with_sketches(keyed)).collect()}
     caught = [groups.get(i, i) == groups.get(j, j) for i, j in alike]
     assert len(alike) > 50 and np.mean(caught) >= 0.9
     root = list(range(len(rows)))
@@ -303,8 +303,8 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
 
 def test_near_copies_are_found_beside_a_line_that_is_none(spark, monkeypatch):
     # All lines share one bucket, so only one of them is its smallest.
-    profiles = line_dedup.line_profiles
-    monkeypatch.setattr(line_dedup, "line_profiles", lambda rows: profiles(rows).withColumn("buckets", F.array(F.lit(1))))
+    buckets = line_dedup.line_buckets
+    monkeypatch.setattr(line_dedup, "line_buckets", lambda rows: buckets(rows).withColumn("buckets", F.array(F.lit(1))))
     lines = [prose(i, 30) for i in range(40, 46)]
     rows = list(enumerate(lines + [re.sub(r" \w+$", " changed", line) for line in lines]))
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
