@@ -9,7 +9,7 @@
     connected them.  A pair counts when the edit similarity of its words is high enough.
 4.  Connected lines are one group, and its first occurrence in the corpus stays.
 
-All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 128 bits for each
+All of it is DataFrame work.  Before texts are fetched, a pair must pass a test on 256 bits for each
 line that tell whether the words of each hash value are odd in number: an edit changes two at most.
 """
 
@@ -39,7 +39,7 @@ BROADCAST_LINES = 1_000_000
 _SHORT_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
 _LONG_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # Numbers of 64 bits that hold the parities of a line's words.
-_PARITIES = ["parity_0", "parity_1"]
+_PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
 # The first of the characters that stand for words when lines are compared, and how many there are.
 _FIRST_CHARACTER, _CHARACTERS = 0x4E00, 20_000
 
@@ -90,17 +90,18 @@ def comparable_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     texts = lines.select("line_key", "line").join(broadcast_if_small(wanted, BROADCAST_LINES), "line_key").dropDuplicates(["line_key"])
     hashed = texts.select("line_key", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("hashes"))
-    none = F.lit(0).cast("long")
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-    # Each word turns one bit in one of the two numbers.
-    even = lambda bits, word: bits.bitwiseXOR(F.when(word > 0, bit(word)).otherwise(none))
-    odd = lambda bits, word: bits.bitwiseXOR(F.when(word > 0, none).otherwise(bit(word)))
+    none, last = F.lit(0).cast("long"), F.lit(len(_PARITIES) - 1)
+    # Each word turns one bit in one of the numbers.
+    turned = F.transform("hashes", lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, 8).bitwiseAND(F.lit(63)).cast("int")))
+    hashed = hashed.withColumn("turned", turned)
+    parity = lambda n: F.aggregate(
+        F.filter("turned", lambda _, i: F.get("hashes", i).bitwiseAND(last) == n), none, lambda bits, bit: bits.bitwiseXOR(bit)
+    )
     code = F.transform("hashes", lambda word: F.hex(F.pmod(word, F.lit(_CHARACTERS)) + _FIRST_CHARACTER))
     return hashed.select(
         "line_key",
         F.size("hashes").alias("n_words"),
-        F.aggregate("hashes", none, even).alias("parity_0"),
-        F.aggregate("hashes", none, odd).alias("parity_1"),
+        *(parity(n).alias(name) for n, name in enumerate(_PARITIES)),
         F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE").alias("words"),
     )
 
