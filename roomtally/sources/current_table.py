@@ -105,6 +105,16 @@ def load_current_requests(
     return read_current(spark, merged, carried)
 
 
+def _merged_parts(rows: DataFrame, table_dir: str, bucket_ids: int) -> Parts:
+    """Write the newest of ``rows`` for each request id as new parts.
+
+    Rows are dealt by ranges of ids, so one shuffle brings both the copies of a request and the
+    requests of a bucket together.
+    """
+    newest = latest_rows(rows.select(*CURRENT_COLUMNS).repartitionByRange("request_id"))
+    return write_parts(newest.withColumn("bucket", bucket_of(bucket_ids)), table_dir, gather=False)
+
+
 def latest_rows(rows: DataFrame) -> DataFrame:
     """One row per request id: the greatest (export date, row) value, so the newest export
     wins and equal dates (exact copies) resolve the same way in every run."""
@@ -132,13 +142,11 @@ def upsert(
     if version == newest + 1:
         before = read_manifest(spark, table_dir, newest)
         bucket_ids = before.get("bucket_ids", bucket_ids)
-        rows = latest_rows(incoming.select(*CURRENT_COLUMNS))
-        added = write_parts(rows.withColumn("bucket", bucket_of(bucket_ids)), table_dir)
+        added = _merged_parts(incoming, table_dir, bucket_ids)
         parts = with_parts(before["parts"], added)
         crowded = {bucket: parts[bucket] for bucket in added if len(parts[bucket]) > MAX_PARTS}
         if crowded:
-            folded = latest_rows(_stored_rows(spark, table_dir, crowded))
-            parts |= write_parts(folded.withColumn("bucket", bucket_of(bucket_ids)), table_dir)
+            parts |= _merged_parts(_stored_rows(spark, table_dir, crowded), table_dir, bucket_ids)
         commit(spark, table_dir, version, parts, bucket_ids=bucket_ids, **facts)
         for path in part_paths(table_dir, {bucket: added[bucket] for bucket in crowded}):
             remove_own(spark, path)  # folded already, so no version names them

@@ -51,11 +51,15 @@ def part_paths(table_dir: str, parts: Parts) -> list[str]:
     return [f"{table_dir.rstrip('/')}/{folder}" for folders in parts.values() for folder in folders]
 
 
-def write_parts(rows: DataFrame, table_dir: str) -> Parts:
-    """Write ``rows`` as one new part for each value of their column ``bucket``."""
+def write_parts(rows: DataFrame, table_dir: str, gather: bool = True) -> Parts:
+    """Write ``rows`` as one new part for each value of their column ``bucket``.
+
+    ``gather`` shuffles the rows of a bucket together first, for fewer files.  Rows that lie together
+    already, or have few buckets, don't need it.
+    """
     folder = f"data/{uuid.uuid4().hex}"
     path = own_folder(f"{table_dir.rstrip('/')}/{folder}")
-    rows.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    (rows.hint("rebalance", "bucket") if gather else rows).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     names = [n for n in names_in(rows.sparkSession, path) if n.startswith("bucket=")]
     return {int(n.partition("=")[2]): [f"{folder}/{n}"] for n in names}
 

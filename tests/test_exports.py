@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roomtally.plans.exports import merge_exports
+from roomtally.plans.exports import merge_exports, request_export_merge
+from roomtally.sources import current_table, versions
 from roomtally.sources.current_table import committed_version, read_current
 from roomtally.sources.tables import TABLE_SCHEMAS
 from roomtally.streaming.exports import ingest_exports
@@ -113,3 +114,16 @@ def test_many_copies_of_one_request_are_combined_before_the_shuffle(spark, small
     copies = exports_df(spark, [row] * 10000)
     got = current_requests(copies, ["request_id", "addresses_count"]).collect()
     assert [(r["request_id"], r["addresses_count"]) for r in got] == [(1, 60)]
+
+
+def test_a_merge_shuffles_the_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def write(rows, table_dir, gather=True):
+        ready = rows.hint("rebalance", "bucket") if gather else rows
+        plans.append(ready._jdf.queryExecution().executedPlan().toString())
+        return versions.write_parts(rows, table_dir, gather)
+
+    monkeypatch.setattr(current_table, "write_parts", write)
+    request_export_merge(spark, small_dir, table_dir=str(tmp_path / "current"))
+    assert [plan.count("Exchange ") for plan in plans] == [1]
