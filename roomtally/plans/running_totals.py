@@ -1,23 +1,26 @@
 """Room totals that are brought up to date by each new export instead of being computed anew.
 
 An export adds requests and corrects earlier ones.  What it changes is written as signed rows, the new
-line's figures minus those of the line it replaces, summed to the finest grain that the room reports
-read.  Totals are the sum of all changes, so every cross-tab of the room reports comes from them, and so
-do the totals as they stood after any earlier export.  Older exports are never read again: the lines
-that a new one replaces come from the merged table, from the buckets it touches.
+line's figures minus those of the line it replaces, with the keys that the room reports group by.
+They are summed when read, since hardly two lines share all keys.  Totals are the sum of all changes,
+so every cross-tab of the room reports comes from them, and so do the totals as they stood after any
+earlier export.  Older exports are never read again: the lines that a new one replaces come from the
+merged table, from the buckets it touches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtally.config import DEFAULT_CONFIG, ReportConfig
 from roomtally.functions import normalize_period
-from roomtally.plans.cleaning import clean_requests
+from roomtally.plans.cleaning import clean_requests, export_columns_for
 from roomtally.plans.exports import export_rows
 from roomtally.plans.periods import with_period
-from roomtally.sources.current_table import BUCKET_IDS, CURRENT_COLUMNS, rows_of_requests, upsert
+from roomtally.sources.current_table import BUCKET_IDS, rows_of_requests, upsert
 from roomtally.sources.storage import own_folder, run_dir, write_and_read
 from roomtally.sources.tables import load_table
 from roomtally.sources.versions import commit, committed_version, part_paths, read_manifest, with_parts, write_parts
@@ -37,13 +40,15 @@ def signed_lines(lines: DataFrame, before: DataFrame) -> DataFrame:
     """What the export ``lines`` add (``sign`` 1) and take away (-1), each with the date of its export.
 
     ``before`` holds the merged rows of the same requests.  A request's lines follow each other by
-    export date; one that is older than its merged row changes nothing.
+    export date; one that is older than its merged row changes nothing.  Only the columns behind the
+    totals are carried, and all lines of a request meet in one shuffle.
     """
-    fresh = lines.select(*CURRENT_COLUMNS).dropDuplicates(["request_id", "export_date"]).withColumn("fresh", F.lit(True))
-    every = fresh.unionByName(before.select(*CURRENT_COLUMNS, F.lit(False).alias("fresh")))
+    columns = export_columns_for((*TOTAL_KEYS, "addresses_count"))
+    both_sides = (side.select(*columns, "export_date", F.lit(fresh).alias("fresh")) for side, fresh in ((lines, True), (before, False)))
+    every = reduce(DataFrame.unionByName, both_sides).repartition("request_id").dropDuplicates(["request_id", "export_date", "fresh"])
     request = Window.partitionBy("request_id")
     merged_on = F.max(F.when(~F.col("fresh"), F.col("export_date"))).over(request)
-    row = F.struct(*(c for c in CURRENT_COLUMNS if c != "export_date"))
+    row = F.struct(*columns)
     replaced = F.lag(row).over(request.orderBy("export_date", "fresh"))
     steps = every.select("export_date", "fresh", merged_on.alias("merged_on"), row.alias("row"), replaced.alias("replaced"))
     news = steps.where("fresh and (merged_on is null or export_date > merged_on)")
@@ -65,14 +70,16 @@ def add_exports(exports: DataFrame, state_dir: str, config: ReportConfig = DEFAU
     if committed_version(spark, totals) < version:
         signed = signed_lines(lines, rows_of_requests(spark, current, lines))
         clean = clean_requests(signed, config, (*TOTAL_KEYS, "addresses_count"), keep=("export_date", "sign", "first"))
-        changes = clean.groupBy("export_date", *TOTAL_KEYS).agg(
-            F.sum(F.col("sign") * F.col("addresses_count")).alias("addresses_count"),
-            F.sum("sign").cast("bigint").alias("requests_count"),
-            F.sum(F.when(F.col("first"), F.col("addresses_count")).otherwise(0)).alias("new_addresses"),
+        changes = clean.select(
+            "export_date",
+            *TOTAL_KEYS,
+            (F.col("sign") * F.col("addresses_count")).alias("addresses_count"),
+            F.col("sign").cast("bigint").alias("requests_count"),
+            F.when(F.col("first"), F.col("addresses_count")).otherwise(0).alias("new_addresses"),
         )
         # A part for each month of exports.
         month = (F.year("export_date") * 12 + F.month("export_date")).alias("bucket")
-        parts = write_parts(changes.select("*", month), totals)
+        parts = write_parts(changes.select("*", month), totals, gather=False)
         commit(spark, totals, version, with_parts(read_manifest(spark, totals, version - 1)["parts"], parts))
     upsert(lines, current, version=version, bucket_ids=bucket_ids)
 

@@ -9,6 +9,7 @@ import pytest
 from comparison import assert_same, duck, rows_of
 from roomtally.operators.subtotals import subtotals
 from roomtally.plans import backfill, notice_ledger, outputs, periods, running_totals, size_mix
+from roomtally.plans.exports import export_rows
 from roomtally.plans.sql import WEEK_PERIOD, with_clean
 from roomtally.sources.storage import latest_run
 from roomtally.sources.tables import TABLE_SCHEMAS, load_table
@@ -129,3 +130,10 @@ def test_subtotals_never_expand_their_rows(spark):
         ("a", t, t, 3), ("b", t, t, 4), (t, "x", t, 5), (t, "y", t, 2), (t, t, t, 7),
     ])
     assert subtotals(rows.limit(0), ["i"], {"n": ("sum", "n")}).count() == 0
+
+
+def test_lines_and_the_rows_they_replace_meet_in_one_shuffle(spark, small_dir):
+    lines = export_rows(load_table(spark, small_dir, "requests"))
+    signed = running_totals.signed_lines(lines, lines.limit(0))
+    plan = signed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "writer_email" not in plan
