@@ -8,9 +8,10 @@ import pytest
 
 from roomtally.__main__ import parse_args, run
 from roomtally.config import REQUEST_EXPORT_COLUMNS
-from roomtally.plans import coverage, periods, size_mix
+from roomtally.plans import coverage, periods, size_mix, workbook
 from roomtally.plans.csv_cycle import run_csv_cycle
 from roomtally.plans.exports import request_export_merge
+from roomtally.plans.outputs import publish_partitioned
 from roomtally.plans.workbook import room_workbook
 from roomtally.sources.current_table import CURRENT_TABLE_SETTING
 from tables import EXPORT, SNAPSHOT, STATES, WORKED_REQUESTS, request_rows, write_folder
@@ -89,3 +90,15 @@ def test_workbook_has_only_the_rooms_periods_and_keeps_a_team_called_all(spark,
         (1, False, ["All"], [5, None, 5]), (2, False, ["Blue"], [7, 7, None]), (3, True, ["All"], [12, 7, 5]),
     ]
     assert rows[0]["title"] == "Bay, Weekly, 2026-05-01, 2026-06-08, " + EXPORT.format("2026-06-15")
+
+
+def test_workbook_chooses_the_current_requests_once(spark, small_dir, monkeypatch):
+    plans = []
+
+    def publish(book, *args):
+        plans.append(book._jdf.queryExecution().executedPlan().toString())
+        return publish_partitioned(book, *args)
+
+    monkeypatch.setattr(workbook, "publish_partitioned", publish)
+    assert room_workbook(spark, small_dir).count() > 0
+    assert "hashpartitioning(request_id" not in plans[0]  # the sheets read rows that were written before
