@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomtally.operators.ordering import global_position
 from roomtally.sources.inventory import read_snapshot_csv, snapshot_files
 from roomtally.sources.reports import list_report_files, manifest
-from roomtally.sources.requests import header_report, read_export_csv
+from roomtally.sources.requests import export_name, header_report, read_export_csv
 from roomtally.sources.roster import read_roster_csv
 
 HEADER = ("parent_campaign_id,parent_campaign_name,request_id,created_at,writer_name,writer_email,"
@@ -108,3 +108,18 @@ def test_bad_header_files_can_be_left_out(spark, tmp_path):
         read_export_csv(spark, [good, bad])
     kept = read_export_csv(spark, [good, bad], bad_header="drop").collect()
     assert [r["request_id"] for r in kept] == [1]
+
+
+def test_export_names_need_no_pattern_search(spark):
+    names = {
+        "file:/in/all-2026-01-05.csv": "all-2026-01-05.csv",
+        "file:/in/source_file=all-2026-01-05.csv/part-0.csv": "all-2026-01-05.csv",
+        "file:/in/all-2026-01-05.csv/part-0.parquet": "all-2026-01-05.csv",
+        "file:/in/day=all.csv/more/part-0.csv": "part-0.csv",
+        "file:/in/source_file=.csv/part-0.csv": "part-0.csv",
+        "/all.csv": "all.csv",
+    }
+    named = spark.createDataFrame([(p,) for p in names], "path string").select("path", export_name("path").alias("name"))
+    assert {r.path: r.name for r in named.collect()} == names
+    # It runs on every row, and a search takes time that grows with the square of the path's length.
+    assert "regexp" not in named._jdf.queryExecution().optimizedPlan().toString()
