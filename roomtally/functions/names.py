@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ def _col(c) -> Column:
 
 def replace_chars(c, chars: str, by: str = "-") -> Column:
     """Replace each character of ``chars`` by ``by`` (one character each)."""
-    return F.translate(_col(c), chars, by * len(chars))
+    c = _col(c)
+    # Few names hold one, and looking for them is far cheaper than rebuilding a name character by character.
+    holds_one = reduce(or_, (F.contains(c, F.lit(char)) for char in chars), F.lit(False))
+    return F.when(holds_one, F.translate(c, chars, by * len(chars))).otherwise(c)
 
 
 def safe_room_name(c, comma_only: bool = False) -> Column:

@@ -116,6 +116,20 @@ def test_many_copies_of_one_request_are_combined_before_the_shuffle(spark, small
     assert [(r["request_id"], r["addresses_count"]) for r in got] == [(1, 60)]
 
 
+def test_current_rows_with_texts_are_ranked_and_not_aggregated(spark, three_exports):
+    from roomtally.sources.requests import current_requests
+
+    first, second, third = three_exports
+    current = current_requests(exports_df(spark, third + second + first), ["request_id", "addresses_count", "org_name"])
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    # Copies of a request are dropped before the shuffle, which stands above that step.
+    assert 0 < plan.index("Exchange hashpartitioning(request_id") < plan.index(", Partial")
+    got = {r["request_id"]: (r["addresses_count"], r["org_name"], str(r["export_date"])) for r in current.collect()}
+    assert len(got) == len(first) + len(third)
+    assert got[1] == (75, second[0][7], "2026-06-08") and got[3] == (first[2][6], first[2][7], "2026-06-01")
+
+
 def test_a_merge_shuffles_the_rows_once(spark, small_dir, tmp_path, monkeypatch):
     plans = []
 

@@ -87,6 +87,8 @@ def test_names(spark):
     assert one(spark, state_prefix("v"), "ga-Worth") == "GA"
     # Replacing never changes the length of a name.
     assert one(spark, F.length(safe_team_name("v")), "a,b:c\\d/é'") == 10
+    assert one(spark, safe_room_name("v"), "Zoë & Co") == "Zoë & Co"
+    assert one(spark, safe_room_name("v"), None) is None
 
 
 @pytest.mark.parametrize(
